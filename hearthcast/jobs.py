@@ -287,3 +287,108 @@ def indoor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     smoothed = grid.select("*", *timeseries.moving_average_columns(cols))
     return smoothed.where(F.col("internal_temp_mean").isNotNull()).select(
         "site_id", "day", *cols, *[f"{c}_MA{n}" for c in cols for n in timeseries.MA_WINDOWS])
+
+
+# ---------------------------------------------------------------- history
+
+def _history(spark: SparkSession, tables_dir: str, run_date: dt.date):
+    from hearthcast.plans import history as hplan
+    from hearthcast.session import new_run_dir
+    from hearthcast.sources.history_store import HistoryStore
+    store = HistoryStore(spark, new_run_dir(spark, "history") + "/store")
+    return hplan, hplan.history_context(_landing(spark, tables_dir), store, run_date)
+
+
+def history_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored sensor history read back with typed instants."""
+    from hearthcast.sources.history_store import history_csv_scan as scan
+    return scan(_landing(spark, tables_dir).sensor_history)
+
+
+def missing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input sensors of each site without stored history (they need a first-run backfill)."""
+    from hearthcast.operators.history import missing_history as missing
+    lt = _landing(spark, tables_dir)
+    return missing(lt.sensor_catalog, lt.sensor_history)
+
+
+def new_days_only(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13)) -> DataFrame:
+    """Batch readings of days the history store lacks."""
+    hplan, ctx = _history(spark, tables_dir, run_date)
+    return hplan.new_days(ctx)
+
+
+def history_overwrite(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13)) -> DataFrame:
+    """First-run backfill of sensors without history; returns the rows written."""
+    hplan, ctx = _history(spark, tables_dir, run_date)
+    return hplan.backfill(ctx)
+
+
+def history_append(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13)) -> DataFrame:
+    """Append each sensor's newest batch day unless stored; returns the rows appended."""
+    hplan, ctx = _history(spark, tables_dir, run_date)
+    return hplan.append_newest_day(ctx)
+
+
+def history_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13)) -> DataFrame:
+    """Daily incremental history sync; returns the rows added."""
+    hplan, ctx = _history(spark, tables_dir, run_date)
+    return hplan.sync(ctx)
+
+
+# ---------------------------------------------------------------- ordering and coverage
+
+def day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, last and number of local days with readings per site and sensor."""
+    return timeseries.day_coverage(_export(_landing(spark, tables_dir)))
+
+
+def last_day_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readings on each sensor's newest local day."""
+    return timeseries.last_day_slice(_export(_landing(spark, tables_dir))).select(*READING_COLS)
+
+
+def time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of each sensor numbered by ascending time."""
+    ranked = timeseries.time_order(_export(_landing(spark, tables_dir)))
+    return ranked.select("site_id", "data_col", "seq", "ts", "value")
+
+
+def latest_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest feature row of each site: the row a daily run scores."""
+    from hearthcast.plans.scoring import latest_rows
+    return latest_rows(plan.feature_table(_landing(spark, tables_dir)))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site days with readings landed after the nightly run closed them."""
+    from hearthcast.plans.refresh import late_site_days
+    return late_site_days(_export(_landing(spark, tables_dir), keep_landing=True))
+
+
+def catalog_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's expected sensors missing from the catalog."""
+    from hearthcast.plans.validation import missing_catalog_sensors
+    lt = _landing(spark, tables_dir)
+    return missing_catalog_sensors(lt.sites, lt.sensor_catalog)
+
+
+def landing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine landed state rows that cannot become readings, one reason each.
+
+    Clean readings and the quarantine are written under a fresh run folder;
+    the quarantine is returned as read back.
+    """
+    from hearthcast.plans.validation import validate_and_write
+    from hearthcast.session import new_run_dir
+    lt = _landing(spark, tables_dir)
+    return validate_and_write(spark, lt, new_run_dir(spark, "landing"))
+
+
+def lookback_window(spark: SparkSession, tables_dir: str,
+                    run_date: dt.date = dt.date(2025, 4, 13), length: int = 8) -> DataFrame:
+    """Readings of the eight local days before the run date plus the run date's forecast."""
+    from hearthcast.plans.scoring import lookback_rows
+    lt = _landing(spark, tables_dir)
+    return lookback_rows(_export(lt), weather.weather_hours(lt.weather_responses),
+                         ingest.site_zones(lt.sites), run_date, length)
