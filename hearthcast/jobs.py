@@ -392,3 +392,211 @@ def lookback_window(spark: SparkSession, tables_dir: str,
     lt = _landing(spark, tables_dir)
     return lookback_rows(_export(lt), weather.weather_hours(lt.weather_responses),
                          ingest.site_zones(lt.sites), run_date, length)
+
+
+# ---------------------------------------------------------------- models
+
+RUN_DATE = dt.date(2025, 4, 13)
+
+
+def _trained(spark: SparkSession, tables_dir: str) -> str:
+    from hearthcast.plans.training import ensure_training
+    use_utc(spark)
+    return ensure_training(spark, tables_dir)
+
+
+def _features_and_root(spark: SparkSession, tables_dir: str):
+    from hearthcast.plans.training import TrainingSettings, materialized_features, training_root
+    lt = _landing(spark, tables_dir)
+    root = training_root(spark, tables_dir, TrainingSettings())
+    return lt, root, materialized_features(spark, lt, root)
+
+
+def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded 80/20 train/test split of the feature rows by (site_id, day)."""
+    from hearthcast.models.splits import holdout_split as split
+    return split(plan.feature_table(_landing(spark, tables_dir))).select("site_id", "day", "split")
+
+
+def date_cutoff_split(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 4, 8)) -> DataFrame:
+    """Train/test split of the feature rows by a date cut-off."""
+    from hearthcast.models.splits import date_cutoff_split as split
+    return split(plan.feature_table(_landing(spark, tables_dir)), cutoff).select("site_id", "day", "split")
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model input: ordered features with nulls filled from training rows, and the label."""
+    from hearthcast.models.matrix import feature_matrix as matrix
+    from hearthcast.plans.training import N_FEATURES
+    _, _, data = _features_and_root(spark, tables_dir)
+    return matrix(data, data.where(F.col("split") == "train"), N_FEATURES)
+
+
+def _candidate_test_scores(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from hearthcast.models.evaluate import score
+    from hearthcast.plans.training import candidate_model
+    lt, root, _ = _features_and_root(spark, tables_dir)
+    model, test = candidate_model(spark, lt, root, name)
+    return score(model, test).select("site_id", "day", F.col("freezing_on_tomorrow").alias("label"),
+                                     "prediction", "p_positive")
+
+
+def train_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regularised logistic regression fitted on the training rows; test rows scored."""
+    return _candidate_test_scores(spark, tables_dir, "logreg")
+
+
+def train_svm_rbf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RBF-kernel SVM (random Fourier features) with calibrated probabilities; test rows scored."""
+    return _candidate_test_scores(spark, tables_dir, "svm_rbf")
+
+
+def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random forest of 400 trees; test rows scored."""
+    return _candidate_test_scores(spark, tables_dir, "rf")
+
+
+def train_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient-boosted trees, 400 rounds; test rows scored."""
+    return _candidate_test_scores(spark, tables_dir, "gb")
+
+
+def train_subsampled_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subsampled gradient boosting: 400 rounds, rate 0.05, depth 5, 90% rows and features."""
+    return _candidate_test_scores(spark, tables_dir, "xgb")
+
+
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-fold F1 of every candidate with mean, population std and the winner."""
+    run = _trained(spark, tables_dir)
+    return spark.read.parquet(f"{run}/fold_scores")
+
+
+def model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, compare and select the classifier; one row per candidate."""
+    run = _trained(spark, tables_dir)
+    folds = spark.read.parquet(f"{run}/fold_scores")
+    return folds.groupBy("model").agg(F.first("mean_f1").alias("mean_f1"), F.first("std_f1").alias("std_f1"),
+                                      F.max("selected").alias("selected"))
+
+
+def test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and positive-class F1 of the selected model on the test rows."""
+    from hearthcast.models.evaluate import confusion, score
+    from hearthcast.models.registry import load_model
+    run = _trained(spark, tables_dir)
+    model, _ = load_model(spark, run)
+    _, _, data = _features_and_root(spark, tables_dir)
+    test = data.where(F.col("split") == "test").withColumn(
+        "label", F.col("freezing_on_tomorrow").cast("double"))
+    return confusion(score(model, test))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Permutation importance of each feature for the selected model, ranked."""
+    return spark.read.parquet(f"{_trained(spark, tables_dir)}/importances")
+
+
+def run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record of the training run as one row."""
+    from hearthcast.plans.records import record_frame
+    from hearthcast.models.registry import load_model
+    run = _trained(spark, tables_dir)
+    _, record = load_model(spark, run)
+    return record_frame(spark, record)
+
+
+def _selected_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hearthcast.models.evaluate import score
+    from hearthcast.models.registry import load_model
+    run = _trained(spark, tables_dir)
+    model, _ = load_model(spark, run)
+    return score(model, plan.feature_table(_landing(spark, tables_dir)).select("site_id", "day", "features"))
+
+
+def model_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature row scored by the saved model, reloaded from its folder."""
+    return _selected_scores(spark, tables_dir).select("site_id", "day", "prediction", "p_positive")
+
+
+def predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freezing (1) or not (0) for every feature row, by the selected model."""
+    return _selected_scores(spark, tables_dir).select("site_id", "day", "prediction")
+
+
+def predict_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of freezing and of the predicted class for every feature row."""
+    return _selected_scores(spark, tables_dir).select("site_id", "day", "prediction", "p_positive",
+                                                      "confidence")
+
+
+# ---------------------------------------------------------------- daily run
+
+def _daily(spark: SparkSession, tables_dir: str, run_date: dt.date) -> tuple[DataFrame, str]:
+    from hearthcast.models.registry import load_model
+    from hearthcast.plans.prediction import daily_run
+    from hearthcast.session import new_run_dir
+    run = _trained(spark, tables_dir)
+    model, _ = load_model(spark, run)
+    out = new_run_dir(spark, "daily")
+    return daily_run(spark, _landing(spark, tables_dir), model, out, run_date), out
+
+
+def daily_prediction(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The whole daily run for every site; one prediction per site with feature days."""
+    return _daily(spark, tables_dir, run_date)[0]
+
+
+def prediction_commands(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The two hub commands per site prediction, as written to the outbox."""
+    from hearthcast.plans.prediction import COMMAND_SCHEMA
+    _, out = _daily(spark, tables_dir, run_date)
+    return spark.read.schema(COMMAND_SCHEMA).json(f"{out}/outbox")
+
+
+def probability_percent(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The published probability of each site's prediction, as a percentage."""
+    from hearthcast.functions.reporting import probability_percent as percent
+    preds = daily_prediction(spark, tables_dir, run_date)
+    return preds.select("site_id", "run_date", "confidence", percent("confidence").alias("percent"))
+
+
+def status_text(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """One status line per site and run."""
+    from hearthcast.functions.reporting import status_text as text
+    preds = daily_prediction(spark, tables_dir, run_date)
+    return preds.select("site_id", "run_date", "prediction", "confidence",
+                        text("run_date", "prediction", "confidence").alias("text"))
+
+
+# ---------------------------------------------------------------- streams and refresh
+
+def readings_merge_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed state rows into a readings table merged by row identity."""
+    from hearthcast.session import new_run_dir
+    from hearthcast.streaming.readings import readings_view, run_merge_stream
+    lt = _landing(spark, tables_dir)
+    work = new_run_dir(spark, "readings-merge")
+    run_merge_stream(spark, lt.path("state_changes"), lt.sensor_catalog, lt.sites,
+                     f"{work}/readings", f"{work}/checkpoint")
+    return readings_view(spark, f"{work}/readings")
+
+
+def readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indoor hourly means maintained as state rows land."""
+    from hearthcast.session import new_run_dir
+    from hearthcast.streaming.readings import run_hourly_stream
+    lt = _landing(spark, tables_dir)
+    return run_hourly_stream(spark, lt.path("state_changes"), lt.sensor_catalog, lt.sites,
+                             new_run_dir(spark, "readings-hourly"))
+
+
+def feature_upsert(spark: SparkSession, tables_dir: str,
+                   cutoff: dt.datetime = dt.datetime(2025, 4, 7, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Refresh a feature table stored at the cut-off with everything landed after it."""
+    from hearthcast.plans.refresh import FeatureStore, landed_until, refresh_features
+    from hearthcast.session import new_run_dir
+    lt = _landing(spark, tables_dir)
+    store = FeatureStore(spark, new_run_dir(spark, "features") + "/table")
+    store.publish(plan.feature_table(landed_until(lt, cutoff)))
+    return refresh_features(store, lt, cutoff)

@@ -23,3 +23,86 @@ def late_site_days(readings: DataFrame) -> DataFrame:
     late = readings.where(F.col("first_landed_at") > day_close("day"))
     return late.groupBy("site_id", "day").agg(F.count(F.lit(1)).alias("n_late"),
                                               F.max("first_landed_at").alias("last_landed"))
+
+
+import datetime as _dt  # noqa: E402
+
+from pyspark.sql import SparkSession  # noqa: E402
+
+from hearthcast.plans.features import feature_table  # noqa: E402
+from hearthcast.session import path_exists, read_text, write_text  # noqa: E402
+from hearthcast.sources.tables import Landing  # noqa: E402
+
+FEATURE_COLUMNS = ["site_id", "day", "freezing_on_tomorrow", "features"]
+
+
+class FeatureStore:
+    """A versioned feature table: each refresh writes a new version, then moves a pointer.
+
+    Readers follow the pointer, so a refresh stopped half-way leaves the
+    previous version in place and the table consistent.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _pointer(self) -> str:
+        return f"{self.path}/_CURRENT"
+
+    def current_version(self) -> int | None:
+        if not path_exists(self.spark, self._pointer()):
+            return None
+        return int(read_text(self.spark, self._pointer()).strip())
+
+    def read(self) -> DataFrame:
+        v = self.current_version()
+        if v is None:
+            raise FileNotFoundError(f"no feature table at {self.path!r}")
+        return self.spark.read.parquet(f"{self.path}/v{v}")
+
+    def publish(self, table: DataFrame) -> int:
+        v = (self.current_version() or 0) + 1
+        table.select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/v{v}")
+        write_text(self.spark, self._pointer(), str(v))
+        return v
+
+
+def landed_until(landing: Landing, cutoff: _dt.datetime) -> Landing:
+    """The landing tables as they stood at ``cutoff`` (landed or fetched at or before it)."""
+    out = Landing(landing.spark, landing.base_dir)
+    out.__dict__["state_changes"] = landing.state_changes.where(F.col("landed_at") <= F.lit(cutoff))
+    out.__dict__["state_responses"] = landing.state_responses.where(F.col("fetched_at") <= F.lit(cutoff))
+    out.__dict__["weather_responses"] = landing.weather_responses.where(F.col("fetched_at") <= F.lit(cutoff))
+    return out
+
+
+def touched_sites(landing: Landing, after: _dt.datetime) -> DataFrame:
+    """Sites with any state row or response landed after ``after``."""
+    c = F.lit(after)
+    return (landing.state_changes.where(F.col("landed_at") > c).select("site_id")
+            .unionByName(landing.state_responses.where(F.col("fetched_at") > c).select("site_id"))
+            .unionByName(landing.weather_responses.where(F.col("fetched_at") > c).select("site_id"))
+            .distinct())
+
+
+def restricted_to_sites(landing: Landing, sites: DataFrame) -> Landing:
+    out = Landing(landing.spark, landing.base_dir)
+    for name in ("sites", "sensor_catalog", "state_changes", "state_responses", "weather_responses"):
+        out.__dict__[name] = getattr(landing, name).join(sites, "site_id", "left_semi")
+    return out
+
+
+def refresh_features(store: FeatureStore, landing: Landing, after: _dt.datetime) -> DataFrame:
+    """Recompute the sites touched by landings after ``after`` and merge them by (site_id, day).
+
+    Sites never affect each other, so recomputing a touched site's whole span
+    covers every day whose value may change, including days whose moving
+    averages reach a changed day, and its days no longer kept are removed.
+    Untouched sites are copied unchanged.
+    """
+    touched = touched_sites(landing, after).persist()
+    fresh = feature_table(restricted_to_sites(landing, touched))
+    kept = store.read().join(touched, "site_id", "left_anti")
+    store.publish(kept.select(*FEATURE_COLUMNS).unionByName(fresh.select(*FEATURE_COLUMNS)))
+    touched.unpersist()
+    return store.read()

@@ -45,14 +45,11 @@ def shared_dir(spark: SparkSession) -> str:
     folder under the warehouse directory is registered as the checkpoint dir.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if not found:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            found = warehouse.rstrip("/") + "/hearthcast-checkpoints"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        found = warehouse.rstrip("/") + "/hearthcast-checkpoints"
         sc.setCheckpointDir(found)
-        found = sc.getCheckpointDir() or found
     return found.rstrip("/")
 
 
