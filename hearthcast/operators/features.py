@@ -145,6 +145,19 @@ def joined_hours(weather: DataFrame, temp: DataFrame, humid: DataFrame,
     return hourly_differences(out).select(*JOINED_COLUMNS)
 
 
+def joined_hours_from_indoor(weather: DataFrame, indoor: DataFrame, forecast: DataFrame) -> DataFrame:
+    """``joined_hours`` with the indoor series given as one row per hour (temp_int, humid_int).
+
+    Each resampled series has one row per hour, so joining the pivoted indoor
+    table equals joining temperature and humidity separately.
+    """
+    keys = ["site_id", "ts"]
+    out = (weather.join(indoor.where(F.col("temp_int").isNotNull()), keys, "inner")
+           .join(forecast, keys, "left")
+           .where(F.col("temp_ext").isNotNull()))
+    return hourly_differences(out).select(*JOINED_COLUMNS)
+
+
 def _aggregate(name: str, source: str):
     c = F.col(source)
     if name == "mean":
@@ -175,8 +188,7 @@ def daily_ranges(daily: DataFrame) -> DataFrame:
 
 def daily_grid(rollup: DataFrame) -> DataFrame:
     """Every local day of each site's span; days without hours get sums 0 and other columns null."""
-    grid = day_grid(rollup)
-    return grid.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in sum_columns()})
+    return day_grid(rollup, zero_cols=sum_columns())
 
 
 def with_moving_averages(grid: DataFrame, windows: Sequence[int] = MA_WINDOWS) -> DataFrame:

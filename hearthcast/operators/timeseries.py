@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthcast.functions.times import local_hour_start
+from hearthcast.functions.times import MICROS_PER_HOUR, local_hour_start
 
 INDOOR_COLS = ("temp_int", "humid_int")
 FILL_LIMIT_HOURS = 2
@@ -33,14 +33,42 @@ def hourly_mean(readings: DataFrame, data_cols: Sequence[str] = INDOOR_COLS) ->
             .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n")))
 
 
+def _expand_gaps(rows: DataFrame, keys: Sequence[str], time_col: str, value_cols: Sequence[str],
+                 zero_cols: Sequence[str], fill_limit: int, step_micros: int | None) -> DataFrame:
+    """Emit every step from each row up to (not including) the next row of its series.
+
+    Each generated step keeps the row's values while it is at most
+    ``fill_limit`` steps after it and holds null (or 0 for ``zero_cols``)
+    afterwards. One window (partitioned by the series keys, over rows that are
+    already one per step) replaces a grid of bounds joined back to the data.
+    ``step_micros`` None means calendar days on a DATE column.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(time_col)
+    nxt = F.lead(time_col).over(w)
+    if step_micros is None:
+        span = F.datediff(nxt, F.col(time_col))
+    else:
+        span = F.floor((F.unix_micros(nxt) - F.unix_micros(F.col(time_col))) / F.lit(step_micros))
+    steps = rows.withColumn("_steps", F.coalesce(span, F.lit(1)).cast("int"))
+    grown = steps.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_steps") - 1)))
+    if step_micros is None:
+        t = F.date_add(F.col(time_col), F.col("_k"))
+    else:
+        t = F.timestamp_micros(F.unix_micros(F.col(time_col)) + F.col("_k") * F.lit(step_micros))
+    keep = F.col("_k") <= F.lit(fill_limit)
+    others = [c for c in rows.columns if c not in (*keys, time_col)]
+    out = [F.when(keep, F.col(c)).alias(c) if c in value_cols else
+           F.when(keep, F.col(c)).otherwise(F.lit(0.0)).alias(c) if c in zero_cols else F.col(c)
+           for c in others]
+    return grown.select(*keys, t.alias(time_col), *out)
+
+
 def time_grid(hourly: DataFrame, keys: Sequence[str] = ("site_id", "data_col"),
               time_col: str = "hour") -> DataFrame:
     """Every elapsed hour from each series' first to last hour; empty hours hold null."""
-    keys = list(keys)
-    bounds = hourly.groupBy(*keys).agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
-    grid = bounds.select(*keys, F.explode(
-        F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias(time_col))
-    return grid.join(hourly.select(*keys, time_col, "value"), [*keys, time_col], "left")
+    rows = hourly.select(*keys, time_col, "value")
+    return _expand_gaps(rows, keys, time_col, ["value"], [], 0, MICROS_PER_HOUR)
 
 
 def bounded_ffill(grid: DataFrame, limit: int = FILL_LIMIT_HOURS,
@@ -55,16 +83,20 @@ def bounded_ffill(grid: DataFrame, limit: int = FILL_LIMIT_HOURS,
 
 def resample_hourly(readings: DataFrame, data_cols: Sequence[str] = INDOOR_COLS,
                     limit: int = FILL_LIMIT_HOURS) -> DataFrame:
-    """Irregular readings to a gap-filled hourly series: mean, grid, bounded fill."""
-    return bounded_ffill(time_grid(hourly_mean(readings, data_cols)), limit)
+    """Irregular readings to a gap-filled hourly series: mean, grid, bounded fill.
+
+    The grid and the fill are one step: each observed hour is expanded up to
+    the next observed hour, keeping its mean for ``limit`` hours.
+    """
+    hourly = hourly_mean(readings, data_cols).select("site_id", "data_col", "hour", "value")
+    return _expand_gaps(hourly, ("site_id", "data_col"), "hour", ["value"], [], limit, MICROS_PER_HOUR)
 
 
-def day_grid(daily: DataFrame, keys: Sequence[str] = ("site_id",), day_col: str = "day") -> DataFrame:
-    """Every local day from each series' first to last day, joined to its row (nulls when absent)."""
-    keys = list(keys)
-    bounds = daily.groupBy(*keys).agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("lo", "hi")).alias(day_col))
-    return grid.join(daily, [*keys, day_col], "left")
+def day_grid(daily: DataFrame, keys: Sequence[str] = ("site_id",), day_col: str = "day",
+             zero_cols: Sequence[str] = ()) -> DataFrame:
+    """Every local day from each series' first to last day; absent days hold null (0 for ``zero_cols``)."""
+    values = [c for c in daily.columns if c not in (*keys, day_col) and c not in zero_cols]
+    return _expand_gaps(daily, keys, day_col, values, list(zero_cols), 0, None)
 
 
 def moving_average_columns(columns: Sequence[str], windows: Sequence[int] = MA_WINDOWS,

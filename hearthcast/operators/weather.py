@@ -137,13 +137,13 @@ def next_day_weather(hours: DataFrame, zones: DataFrame) -> DataFrame:
     before the observed span. The shift is 24 elapsed hours.
     """
     timed = _with_local_day(drop_invalid_time(hours), zones)
-    observed = timed.where(F.col("kind") == "historical")
-    observed_days = observed.select("site_id", "_day").distinct()
-    forecast = (timed.where(F.col("kind") == "forecast")
-                .join(observed_days, ["site_id", "_day"], "left_anti"))
-    both = observed.unionByName(forecast)
+    is_observed = (F.col("kind") == "historical").cast("int")
+    day_observed = F.max(is_observed).over(Window.partitionBy("site_id", "_day"))
+    used = (timed.withColumn("_observed_day", day_observed)
+            .where((F.col("kind") == "historical")
+                   | ((F.col("kind") == "forecast") & (F.col("_observed_day") == 0))))
     first = F.min("_day").over(Window.partitionBy("site_id"))
-    kept = both.withColumn("_first", first).where(F.col("_day") != F.col("_first"))
+    kept = used.withColumn("_first", first).where(F.col("_day") != F.col("_first"))
     return kept.select("site_id", shift_elapsed_hours("ts", -24).alias("ts"),
                        F.col("temp_ext").alias("temp_forecast"),
                        F.col("humid_ext").alias("humid_forecast"),

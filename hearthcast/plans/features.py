@@ -37,27 +37,50 @@ def indoor_series(readings: DataFrame, fill_limit: int = FILL_LIMIT_HOURS) -> tu
     return temp, humid
 
 
+def indoor_hours(readings: DataFrame, fill_limit: int = FILL_LIMIT_HOURS) -> DataFrame:
+    """Gap-filled indoor temperature and humidity as one row per site and hour.
+
+    One resample of both sensors, pivoted by a grouped aggregate; each sensor
+    has at most one row per hour, so the pivot keeps every value.
+    """
+    hourly = resample_hourly(readings, INDOOR_COLS, fill_limit)
+    return (hourly.groupBy("site_id", F.col("hour").alias("ts"))
+            .agg(F.max(F.when(F.col("data_col") == "temp_int", F.col("value"))).alias("temp_int"),
+                 F.max(F.when(F.col("data_col") == "humid_int", F.col("value"))).alias("humid_int")))
+
+
 def observed_weather(hours: DataFrame) -> DataFrame:
     """Historical weather rows with a known instant, as the outdoor side of the alignment."""
     return (hours.where((F.col("kind") == "historical") & F.col("ts").isNotNull())
             .select("site_id", "ts", "temp_ext", "humid_ext", "sunshine_duration"))
 
 
-@dataclass
 class HourlyInputs:
-    """The four aligned inputs of one plan, kept for inspection and reuse."""
-    weather: DataFrame
-    temp: DataFrame
-    humid: DataFrame
-    forecast: DataFrame
-    zones: DataFrame
+    """The aligned inputs of one plan: outdoor, indoor (two views of one series), next-day, zones."""
+
+    def __init__(self, weather: DataFrame, readings: DataFrame, forecast: DataFrame, zones: DataFrame,
+                 fill_limit: int = FILL_LIMIT_HOURS):
+        self.weather, self.readings, self.forecast, self.zones = weather, readings, forecast, zones
+        self.fill_limit = fill_limit
+
+    @property
+    def indoor(self) -> DataFrame:
+        return indoor_hours(self.readings, self.fill_limit)
+
+    @property
+    def temp(self) -> DataFrame:
+        return indoor_series(self.readings, self.fill_limit)[0]
+
+    @property
+    def humid(self) -> DataFrame:
+        return indoor_series(self.readings, self.fill_limit)[1]
 
 
 def hourly_inputs(readings: DataFrame, hours: DataFrame, sites: DataFrame,
                   settings: FeatureSettings = FeatureSettings()) -> HourlyInputs:
     zones = site_zones(sites)
-    temp, humid = indoor_series(readings, settings.fill_limit)
-    return HourlyInputs(observed_weather(hours), temp, humid, next_day_weather(hours, zones), zones)
+    return HourlyInputs(observed_weather(hours), readings, next_day_weather(hours, zones), zones,
+                        settings.fill_limit)
 
 
 def export_inputs(landing: Landing, settings: FeatureSettings = FeatureSettings()) -> HourlyInputs:
@@ -74,7 +97,7 @@ def site_inputs(landing: Landing, settings: FeatureSettings = FeatureSettings())
 
 
 def joined_from(inputs: HourlyInputs) -> DataFrame:
-    return feat.joined_hours(inputs.weather, inputs.temp, inputs.humid, inputs.forecast)
+    return feat.joined_hours_from_indoor(inputs.weather, inputs.indoor, inputs.forecast)
 
 
 def wide_features(inputs: HourlyInputs, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
