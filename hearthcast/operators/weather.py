@@ -75,15 +75,26 @@ def _latest_per_period(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("_rank", F.row_number().over(w))
 
 
+def latest_response_ids(responses: DataFrame) -> DataFrame:
+    """response_id of the latest fetch (ties: larger id) of each site, kind and requested period.
+
+    Ranked on the metadata columns only, so the response bodies are never shuffled.
+    """
+    meta = responses.select("response_id", "site_id", "kind", "start_date", "end_date", "fetched_at")
+    return _latest_per_period(meta).where(F.col("_rank") == 1).select("response_id")
+
+
 def weather_hours(responses: DataFrame) -> DataFrame:
     """Hourly weather rows with instants that are correct across clock changes.
 
     Per site, kind and requested period only the latest fetch counts (ties:
     larger response_id); it must be a good response, else the period gives no
-    rows. A repeated wall-clock hour gets a null ts; the row stays.
+    rows. A repeated wall-clock hour gets a null ts; the row stays. Bodies are
+    parsed where they are read, and the hourly rows are semi-joined to the
+    latest ids.
     """
-    latest = _latest_per_period(_parsed(responses)).where((F.col("_rank") == 1) & F.col("_equal"))
-    rows = _zip_rows(latest)
+    good = _parsed(responses).where(F.col("_equal"))
+    rows = _zip_rows(good).join(latest_response_ids(responses), "response_id", "left_semi")
     zone = F.coalesce(F.col("zone"), F.lit(DEFAULT_ZONE))
     return rows.select("response_id", "position", "site_id", "kind",
                        F.col("datetime").alias("local_time"),

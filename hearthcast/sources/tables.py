@@ -15,51 +15,74 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry CPU-heavy work (JSON bodies, text decoding) right after the scan.
+SPREAD_TABLES = ("state_changes", "state_responses", "weather_responses", "sensor_history")
+
+
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread a scan that has fewer splits than ``min_partitions`` over that many tasks.
+
+    Large inputs already have many splits and pass through unchanged; a small
+    landing file (one row group) would otherwise put all its parsing on one core.
+    """
+    if not min_partitions or df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               with_row_id: bool = False) -> DataFrame:
+               with_row_id: bool = False, min_partitions: int | None = None) -> DataFrame:
     """Read a landing table with its declared schema.
 
     ``with_row_id`` adds ``row_file`` and ``row_index``: the file and position
     of each row, a stable identity that survives recomputation, used to tell
     exact copies apart without ranking a whole group of copies in one task.
+    ``min_partitions`` spreads small scans (see ``spread``).
     """
     df = spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
     if with_row_id:
         df = df.select("*", F.col("_metadata.file_path").alias("row_file"),
                        F.col("_metadata.row_index").alias("row_index"))
-    return df
+    return spread(df, min_partitions)
 
 
 class Landing:
     """The landing tables of one deployment, read lazily from ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, min_partitions: int | None = -1):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        # -1: the session's default parallelism; None: never spread.
+        self.min_partitions = (spark.sparkContext.defaultParallelism if min_partitions == -1
+                               else min_partitions)
+
+    def _read(self, name: str) -> DataFrame:
+        floor = self.min_partitions if name in SPREAD_TABLES else None
+        return read_table(self.spark, self.base_dir, name, min_partitions=floor)
 
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name)
 
     @cached_property
     def sites(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "sites")
+        return self._read("sites")
 
     @cached_property
     def sensor_catalog(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "sensor_catalog")
+        return self._read("sensor_catalog")
 
     @cached_property
     def state_changes(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "state_changes")
+        return self._read("state_changes")
 
     @cached_property
     def state_responses(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "state_responses")
+        return self._read("state_responses")
 
     @cached_property
     def weather_responses(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "weather_responses")
+        return self._read("weather_responses")
 
     @cached_property
     def sensor_history(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "sensor_history")
+        return self._read("sensor_history")
