@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions import labels, times
-from hearthcast.functions.states import binary_state, numeric_state  # noqa: F401
 from hearthcast.operators import features as feat
 from hearthcast.operators import ingest, timeseries, weather
 from hearthcast.plans import features as plan
@@ -600,3 +599,15 @@ def feature_upsert(spark: SparkSession, tables_dir: str,
     store = FeatureStore(spark, new_run_dir(spark, "features") + "/table")
     store.publish(plan.feature_table(landed_until(lt, cutoff)))
     return refresh_features(store, lt, cutoff)
+
+
+# ---------------------------------------------------------------- rejected responses
+
+def weather_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather responses set aside by the hourly job, one reason each."""
+    return weather.weather_rejects(_landing(spark, tables_dir).weather_responses)
+
+
+def state_response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History-API responses set aside: bad status or a body that is not a list of lists."""
+    return ingest.state_response_rejects(_landing(spark, tables_dir).state_responses)

@@ -39,19 +39,54 @@ JOBS = {
     "resample_hourly": jobs.resample_hourly,
     "time_grid": jobs.time_grid,
     "bounded_ffill": jobs.bounded_ffill,
+    "daily_features": jobs.daily_features,
+    "feature_table": jobs.feature_table,
+    "joined_hours": jobs.joined_hours,
+    "daily_rollup": jobs.daily_rollup,
+    "daily_ranges": jobs.daily_ranges,
+    "next_day_weather": jobs.next_day_weather,
+    "moving_averages": jobs.moving_averages,
+    "drop_empty_days": jobs.drop_empty_days,
+    "season_label": jobs.season_label,
 }
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    def coarse(v):
+        if isinstance(v, float):
+            return f"{v:.5g}"
+        if isinstance(v, tuple):
+            return tuple(coarse(x) for x in v)
+        return repr(v)
+    return tuple(coarse(v) for v in row)
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _assert_same(got, want):
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
 
 
 def _duck(folder, sql):
@@ -72,4 +107,4 @@ def test_job_matches_check_sql(spark, data_root, folder_name, name):
     folder = os.path.join(data_root, folder_name)
     got = JOBS[name](spark, folder)
     want = _duck(folder, check_sql()[name])
-    assert _rows(got.collect()) == _rows(want)
+    _assert_same(_rows(got.collect()), _rows(want))
