@@ -130,7 +130,8 @@ def permutation_importance(model: PipelineModel, test: DataFrame, n_features: in
            .agg(count(y & p).alias("tp"), count(~y & p).alias("fp"), count(y & ~p).alias("fn"))
            .withColumn("f1", f1_column())
            .groupBy("j").agg(F.avg("f1").alias("f1")))
-    found = {r["j"]: base - r["f1"] for r in per.collect()}
+    # Rounded so that features whose permutation never changes F1 tie at exactly 0.
+    found = {r["j"]: round(base - r["f1"], 12) for r in per.collect()}
     return [(j, float(found.get(j, 0.0))) for j in range(n_features)]
 
 

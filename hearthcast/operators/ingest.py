@@ -119,7 +119,8 @@ def state_history_scan(responses: DataFrame) -> DataFrame:
     Later inner lists, '[]', '[[]]', error statuses and bodies that do not
     parse give no rows. position is the 0-based place in the first list.
     """
-    parsed = _parsed_state_responses(responses).where(F.col("parsed").isNotNull())
+    ok = responses.where(F.col("status") == 200)
+    parsed = _parsed_state_responses(ok).where(F.col("parsed").isNotNull())
     flat = parsed.select("response_id", "site_id",
                          F.posexplode(F.get(F.col("parsed"), 0)).alias("position", "obj"))
     return flat.select("response_id", F.col("position").cast("int").alias("position"),

@@ -48,13 +48,13 @@ def weather_scan(responses: DataFrame) -> DataFrame:
     Responses with an error status, no hourly object or arrays of unequal
     length give no rows.
     """
-    good = _parsed(responses).where(F.col("_equal"))
+    good = _parsed(responses.where(F.col("status") == 200)).where(F.col("_equal"))
     return _zip_rows(good).drop("zone")
 
 
 def sunshine_positions(responses: DataFrame) -> DataFrame:
     """Every position of the sunshine array of status-200 responses, in seconds and hours."""
-    parsed = _parsed(responses).where(F.col("_has_hourly"))
+    parsed = _parsed(responses.where(F.col("status") == 200)).where(F.col("_has_hourly"))
     flat = parsed.select("response_id", F.posexplode(F.col("_p.hourly.sunshine_duration"))
                          .alias("position", "sunshine_seconds"))
     return flat.select("response_id", F.col("position").cast("int").alias("position"),
@@ -63,25 +63,21 @@ def sunshine_positions(responses: DataFrame) -> DataFrame:
 
 def localize_times(responses: DataFrame) -> DataFrame:
     """Each wall-clock time of good responses with its instant in the body's zone."""
-    rows = _zip_rows(_parsed(responses).where(F.col("_equal")))
+    rows = _zip_rows(_parsed(responses.where(F.col("status") == 200)).where(F.col("_equal")))
     zone = F.coalesce(F.col("zone"), F.lit(DEFAULT_ZONE))
     return rows.select("response_id", "position", zone.alias("zone"), "datetime",
                        localize_wall_clock("datetime", zone).alias("ts"))
 
 
-def _latest_per_period(parsed: DataFrame) -> DataFrame:
-    w = Window.partitionBy("site_id", "kind", "start_date", "end_date").orderBy(
-        F.col("fetched_at").desc(), F.col("response_id").desc())
-    return parsed.withColumn("_rank", F.row_number().over(w))
-
-
 def latest_response_ids(responses: DataFrame) -> DataFrame:
     """response_id of the latest fetch (ties: larger id) of each site, kind and requested period.
 
-    Ranked on the metadata columns only, so the response bodies are never shuffled.
+    A grouped maximum over the metadata columns: the response bodies are never
+    shuffled, and any number of refetches of one period merge map-side.
     """
-    meta = responses.select("response_id", "site_id", "kind", "start_date", "end_date", "fetched_at")
-    return _latest_per_period(meta).where(F.col("_rank") == 1).select("response_id")
+    latest = (responses.groupBy("site_id", "kind", "start_date", "end_date")
+              .agg(F.max(F.struct("fetched_at", "response_id")).alias("_latest")))
+    return latest.select(F.col("_latest.response_id").alias("response_id"))
 
 
 def weather_hours(responses: DataFrame) -> DataFrame:
@@ -93,7 +89,7 @@ def weather_hours(responses: DataFrame) -> DataFrame:
     parsed where they are read, and the hourly rows are semi-joined to the
     latest ids.
     """
-    good = _parsed(responses).where(F.col("_equal"))
+    good = _parsed(responses.where(F.col("status") == 200)).where(F.col("_equal"))
     rows = _zip_rows(good).join(latest_response_ids(responses), "response_id", "left_semi")
     zone = F.coalesce(F.col("zone"), F.lit(DEFAULT_ZONE))
     return rows.select("response_id", "position", "site_id", "kind",
@@ -104,12 +100,13 @@ def weather_hours(responses: DataFrame) -> DataFrame:
 
 def weather_rejects(responses: DataFrame) -> DataFrame:
     """Responses that give no weather rows, with the reason they were set aside."""
-    ranked = _latest_per_period(_parsed(responses))
-    reason = (F.when(F.col("_rank") > 1, F.lit("superseded"))
+    latest = latest_response_ids(responses).withColumn("_latest", F.lit(True))
+    parsed = _parsed(responses).join(latest, "response_id", "left")
+    reason = (F.when(F.col("_latest").isNull(), F.lit("superseded"))
               .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status"))
               .when(~F.col("_has_hourly"), F.lit("unparseable"))
               .when(~F.col("_equal"), F.lit("unequal_lengths")))
-    return (ranked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("response_id", "site_id", "kind", "start_date", "end_date", "status", "reason"))
 
 

@@ -44,7 +44,7 @@ class TrainingSettings:
     scoring: str = "f1"
     candidates: tuple[str, ...] = cand.CANDIDATES
     repeats: int = 5
-    parallelism: int = 4
+    parallelism: int = 8
     windows: tuple[int, ...] = tuple(MA_WINDOWS)
     fill_limit: int = FILL_LIMIT_HOURS
     label_on_until: str = ON_UNTIL.isoformat()
