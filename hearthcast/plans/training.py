@@ -93,13 +93,23 @@ def _labelled(features: DataFrame) -> DataFrame:
     return features.withColumn("label", F.col("freezing_on_tomorrow").cast("double"))
 
 
+# Rows per partition of the training table: iterative fits run one job per round,
+# so a small table in many partitions pays task overhead on every round.
+ROWS_PER_PARTITION = 50_000
+
+
 def materialized_features(spark: SparkSession, landing: Landing, root: str) -> DataFrame:
-    """The feature table with its holdout split, written once under ``root`` and read back."""
+    """The feature table with its holdout split, written once under ``root`` and read back.
+
+    It is read back in about one partition per ROWS_PER_PARTITION rows.
+    """
     marker = f"{root}/features/_SUCCESS"
     if not path_exists(spark, marker):
         split = holdout_split(feature_table(landing))
         split.write.mode("overwrite").parquet(f"{root}/features")
-    return spark.read.parquet(f"{root}/features")
+    data = spark.read.parquet(f"{root}/features")
+    wanted = max(1, -(-data.count() // ROWS_PER_PARTITION))
+    return data.coalesce(wanted) if data.rdd.getNumPartitions() > wanted else data
 
 
 def candidate_model(spark: SparkSession, landing: Landing, root: str, name: str,
