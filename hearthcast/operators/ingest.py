@@ -183,8 +183,8 @@ def entity_range_filter(states: DataFrame, catalog: DataFrame, start: dt.date, e
             .where((ts >= F.lit(lo)) & (ts < F.lit(hi))))
 
 
-def landing_validation(states_with_ids: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed state rows into clean rows and rejected rows with one reason each.
+def judge_states(states_with_ids: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every landed state row with ``reason`` (null for a clean row), data_col, ts and value.
 
     ``states_with_ids`` carries ``row_file`` and ``row_index`` (see
     ``read_table(with_row_id=True)``). Reasons, first match wins:
@@ -199,26 +199,36 @@ def landing_validation(states_with_ids: DataFrame, catalog: DataFrame) -> tuple[
     keepers = (states_with_ids
                .groupBy("site_id", "entity_id", "state", "last_changed", "last_updated", digest)
                .agg(F.min(F.struct("landed_at", "row_file", "row_index")).alias("k"))
-               .select(F.col("k.row_file").alias("row_file"), F.col("k.row_index").alias("row_index")))
-    ids = ["row_file", "row_index"]
-    dups = (states_with_ids.join(keepers, ids, "left_anti")
-            .withColumn("reason", F.lit("duplicate")))
-    firsts = states_with_ids.join(keepers, ids, "left_semi")
+               .select(F.col("k.row_file").alias("row_file"), F.col("k.row_index").alias("row_index"),
+                       F.lit(True).alias("_keeper")))
     sensors = input_sensors(catalog).select("site_id", "entity_id", "data_col", "kind",
                                             F.lit(True).alias("is_input"))
-    checked = (firsts.join(sensors, ["site_id", "entity_id"], "left")
+    checked = (states_with_ids.join(keepers, ["row_file", "row_index"], "left")
+               .join(sensors, ["site_id", "entity_id"], "left")
                .withColumn("ts", parse_instant("last_changed"))
                .withColumn("value", decode_state("kind", "state")))
-    reason = (F.when(F.col("is_input").isNull(), F.lit("not_input"))
+    reason = (F.when(F.col("_keeper").isNull(), F.lit("duplicate"))
+              .when(F.col("is_input").isNull(), F.lit("not_input"))
               .when(F.col("ts").isNull(), F.lit("bad_time"))
               .when(F.col("value").isNull(), F.lit("bad_state")))
-    checked = checked.withColumn("reason", reason)
-    cols = ["site_id", "entity_id", "state", "last_changed", "last_updated", "landed_at", "reason"]
-    rejected = dups.select(*cols).unionByName(
-        checked.where(F.col("reason").isNotNull()).select(*cols))
-    clean = checked.where(F.col("reason").isNull()).select(
-        "site_id", "entity_id", "data_col", "state", "last_changed", "last_updated",
-        "attributes", "landed_at", "ts", "value")
+    return checked.withColumn("reason", reason).drop("_keeper", "is_input", "kind")
+
+
+REJECT_COLUMNS = ["site_id", "entity_id", "state", "last_changed", "last_updated", "landed_at", "reason"]
+CLEAN_COLUMNS = ["site_id", "entity_id", "data_col", "state", "last_changed", "last_updated",
+                 "attributes", "landed_at", "ts", "value"]
+
+
+def landing_validation(states_with_ids: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split landed state rows into clean rows and rejected rows with one reason each."""
+    judged = judge_states(states_with_ids, catalog)
+    return split_judged(judged)
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, rejected rows) of a judged table."""
+    clean = judged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    rejected = judged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return clean, rejected
 
 
