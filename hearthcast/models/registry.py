@@ -15,7 +15,7 @@ RECORD_NAME = "run_record.json"
 
 def save_model(model: PipelineModel, folder: str) -> str:
     path = f"{folder.rstrip('/')}/{MODEL_NAME}"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 

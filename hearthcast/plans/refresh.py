@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
+from hearthcast.plans.features import feature_table
+from hearthcast.session import list_names, write_text
+from hearthcast.sources.tables import Landing
 
 # A local day D is closed by the nightly run at this hour (UTC) of D + 1.
 CLOSE_HOUR_UTC = 6
@@ -25,34 +30,32 @@ def late_site_days(readings: DataFrame) -> DataFrame:
                                               F.max("first_landed_at").alias("last_landed"))
 
 
-import datetime as _dt  # noqa: E402
-
-from pyspark.sql import SparkSession  # noqa: E402
-
-from hearthcast.plans.features import feature_table  # noqa: E402
-from hearthcast.session import path_exists, read_text, write_text  # noqa: E402
-from hearthcast.sources.tables import Landing  # noqa: E402
-
 FEATURE_COLUMNS = ["site_id", "day", "freezing_on_tomorrow", "features"]
 
 
 class FeatureStore:
-    """A versioned feature table: each refresh writes a new version, then moves a pointer.
+    """A versioned feature table: each refresh writes a new version, then commits it.
 
-    Readers follow the pointer, so a refresh stopped half-way leaves the
-    previous version in place and the table consistent.
+    A version counts once its marker ``_committed_v<n>`` exists; the marker is
+    created after the version is fully written. Readers take the highest
+    committed version, so a refresh stopped half-way leaves the table as it was.
+    Nothing is ever replaced or deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_CURRENT"
+    def _versions(self, prefix: str) -> list[int]:
+        found = []
+        for name in list_names(self.spark, self.path):
+            tail = name[len(prefix):]
+            if name.startswith(prefix) and tail.isdigit():
+                found.append(int(tail))
+        return sorted(found)
 
     def current_version(self) -> int | None:
-        if not path_exists(self.spark, self._pointer()):
-            return None
-        return int(read_text(self.spark, self._pointer()).strip())
+        committed = self._versions("_committed_v")
+        return committed[-1] if committed else None
 
     def read(self) -> DataFrame:
         v = self.current_version()
@@ -61,9 +64,10 @@ class FeatureStore:
         return self.spark.read.parquet(f"{self.path}/v{v}")
 
     def publish(self, table: DataFrame) -> int:
-        v = (self.current_version() or 0) + 1
-        table.select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/v{v}")
-        write_text(self.spark, self._pointer(), str(v))
+        written = self._versions("v")
+        v = (max(written) if written else 0) + 1
+        table.select(*FEATURE_COLUMNS).write.parquet(f"{self.path}/v{v}")
+        write_text(self.spark, f"{self.path}/_committed_v{v}", "")
         return v
 
 

@@ -103,11 +103,12 @@ def materialized_features(spark: SparkSession, landing: Landing, root: str) -> D
 
     It is read back in about one partition per ROWS_PER_PARTITION rows.
     """
-    marker = f"{root}/features/_SUCCESS"
+    marker = f"{root}/_FEATURES"
     if not path_exists(spark, marker):
-        split = holdout_split(feature_table(landing))
-        split.write.mode("overwrite").parquet(f"{root}/features")
-    data = spark.read.parquet(f"{root}/features")
+        folder = f"{root}/features-{uuid.uuid4().hex[:12]}"
+        holdout_split(feature_table(landing)).write.parquet(folder)
+        write_text(spark, marker, folder)
+    data = spark.read.parquet(read_text(spark, marker).strip())
     wanted = max(1, -(-data.count() // ROWS_PER_PARTITION))
     return data.coalesce(wanted) if data.rdd.getNumPartitions() > wanted else data
 
@@ -116,12 +117,14 @@ def candidate_model(spark: SparkSession, landing: Landing, root: str, name: str,
                     settings: TrainingSettings = TrainingSettings()) -> tuple[PipelineModel, DataFrame]:
     """One candidate fitted on the training rows (saved once under ``root``) and the test rows."""
     data = _labelled(materialized_features(spark, landing, root))
-    folder = f"{root}/candidates/{name}"
-    if path_exists(spark, f"{folder}/model/metadata"):
-        model, _ = load_model(spark, folder)
+    marker = f"{root}/candidates/{name}.done"
+    if path_exists(spark, marker):
+        model, _ = load_model(spark, read_text(spark, marker).strip())
     else:
+        folder = f"{root}/candidates/{name}-{uuid.uuid4().hex[:12]}"
         model = fit_candidate(name, data.where(F.col("split") == "train"), seed=settings.seed)
         save_model(model, folder)
+        write_text(spark, marker, folder)
     return model, data.where(F.col("split") == "test")
 
 
@@ -167,8 +170,8 @@ def run_training(spark: SparkSession, landing: Landing, root: str,
 
     spark.createDataFrame([(r["model"], r["fold"], float(r["f1"]), float(r["mean_f1"]), float(r["std_f1"]),
                             bool(r["selected"])) for r in folds], FOLD_SCHEMA) \
-        .write.mode("overwrite").parquet(f"{run}/fold_scores")
-    spark.createDataFrame(importance_rows, IMPORTANCE_SCHEMA).write.mode("overwrite").parquet(
+        .write.parquet(f"{run}/fold_scores")
+    spark.createDataFrame(importance_rows, IMPORTANCE_SCHEMA).write.parquet(
         f"{run}/importances")
     counts = data.groupBy("split").count().collect()
     shape = {r["split"]: int(r["count"]) for r in counts}

@@ -13,7 +13,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -34,7 +33,6 @@ def build_session(master: str | None = None, app_name: str = "hearthcast",
 def use_utc(spark: SparkSession) -> None:
     """Pin the session zone to UTC; local days are derived explicitly per site."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -66,16 +64,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file (a run record or marker) on the Hadoop file system."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create one small text file (a run record or commit marker); never replaces a file.
+
+    Returns False, writing nothing, when ``path`` already exists: the first
+    writer of a marker wins.
+    """
+    hpath, fs = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        out = fs.create(hpath, False)
+    except Exception:
+        if fs.exists(hpath):
+            return False
+        raise
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    return True
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

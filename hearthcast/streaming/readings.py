@@ -6,10 +6,12 @@ SHA-256 key). The table itself is the de-duplication state, so nothing grows
 in executor memory however long the stream runs, and a row landed again on a
 later night adds nothing.
 
-Batches are written to partitions (day, batch_id) with dynamic partition
-overwrite, and identities are compared only with earlier batches: a batch
-replayed after a failure rewrites exactly its own partitions and changes
-nothing else. The stream's checkpoint makes a restart resume where it stopped.
+Tables only ever grow. Each batch is appended under its own attempt folder
+and counts once a commit marker ``_commits/<batch>_<attempt>`` exists; the
+marker is created only after the write succeeded. A batch replayed after a
+failure carries the same rows (the stream's checkpoint guarantees it), so a
+committed batch is skipped and an uncommitted attempt is simply ignored. The
+checkpoint makes a restart resume where it stopped.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from hearthcast.functions.states import decode_state
 from hearthcast.functions.times import local_day, local_hour_start, parse_instant, site_zone
 from hearthcast.operators.ingest import STATE_IDENTITY, input_sensors, site_zones
 from hearthcast.schemas import STATE_CHANGES
-from hearthcast.session import path_exists
+import uuid
+
+from hearthcast.session import list_names, path_exists, write_text
 
 READINGS_TABLE_SCHEMA = T.StructType([
     T.StructField("site_id", T.LongType()),
@@ -36,6 +40,7 @@ READINGS_TABLE_SCHEMA = T.StructType([
     T.StructField("row_key", T.StringType()),
     T.StructField("day", T.DateType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 HOURLY_DELTA_SCHEMA = T.StructType([
     T.StructField("site_id", T.LongType()),
@@ -44,6 +49,7 @@ HOURLY_DELTA_SCHEMA = T.StructType([
     T.StructField("value_sum", T.DoubleType()),
     T.StructField("n", T.LongType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
@@ -82,29 +88,54 @@ def decode_batch(batch: DataFrame, catalog: DataFrame, sites: DataFrame) -> Data
             .withColumn("day", local_day("ts", "zone")))
 
 
+def committed_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """batch_id -> committed attempt of an append-only batch table."""
+    out: dict[int, str] = {}
+    for name in list_names(spark, f"{table_path}/_commits"):
+        batch, _, attempt = name.partition("_")
+        if batch.isdigit() and attempt:
+            out.setdefault(int(batch), attempt)
+    return out
+
+
+def _committed_rows(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    commits = committed_batches(spark, table_path)
+    if not commits or not path_exists(spark, f"{table_path}/data"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(f"{table_path}/data")
+    keys = spark.createDataFrame(sorted(commits.items()), "batch_id long, attempt string")
+    return rows.join(keys, ["batch_id", "attempt"], "left_semi").select(*schema.names)
+
+
+def _commit(spark: SparkSession, table_path: str, batch_id: int, attempt: str) -> None:
+    write_text(spark, f"{table_path}/_commits/{batch_id}_{attempt}", "")
+
+
 def read_readings_table(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], READINGS_TABLE_SCHEMA)
-    return spark.read.schema(READINGS_TABLE_SCHEMA).parquet(path)
+    """Rows of committed batches of a readings table."""
+    return _committed_rows(spark, path, READINGS_TABLE_SCHEMA)
 
 
 def merge_readings(spark: SparkSession, decoded: DataFrame, table_path: str, batch_id: int) -> DataFrame:
-    """Write the batch's readings whose identity no earlier batch stored; returns them.
+    """Append the batch's readings whose identity no earlier batch stored; returns them.
 
     Only the calendar days present in the batch are scanned (partition
     pruning on ``day``); their list is small, bounded by the days a batch spans.
+    A batch that is already committed is not written again.
     """
-    decoded = decoded.persist()
-    days = [r["day"] for r in decoded.select("day").distinct().collect()]
-    stored = (read_readings_table(spark, table_path)
-              .where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
-              .select("row_key", "day"))
-    new = (decoded.join(stored, ["row_key", "day"], "left_anti")
-           .select("site_id", "data_col", "entity_id", "ts", "value", "last_updated", "row_key", "day",
-                   F.lit(batch_id).cast("long").alias("batch_id")))
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(table_path))
-    decoded.unpersist()
+    if batch_id not in committed_batches(spark, table_path):
+        decoded = decoded.persist()
+        days = [r["day"] for r in decoded.select("day").distinct().collect()]
+        stored = (read_readings_table(spark, table_path)
+                  .where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
+                  .select("row_key", "day"))
+        attempt = uuid.uuid4().hex
+        new = (decoded.join(stored, ["row_key", "day"], "left_anti")
+               .select("site_id", "data_col", "entity_id", "ts", "value", "last_updated", "row_key", "day",
+                       F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")))
+        new.write.mode("append").partitionBy("day", "batch_id", "attempt").parquet(f"{table_path}/data")
+        decoded.unpersist()
+        _commit(spark, table_path, batch_id, attempt)
     return read_readings_table(spark, table_path).where(F.col("batch_id") == F.lit(batch_id))
 
 
@@ -145,23 +176,24 @@ def hourly_delta_writer(spark: SparkSession, sites: DataFrame, hourly_path: str)
     zones = site_zones(sites).select("site_id", "zone")
 
     def write(new: DataFrame, batch_id: int) -> None:
+        if batch_id in committed_batches(spark, hourly_path):
+            return
+        attempt = uuid.uuid4().hex
         delta = (new.where(F.col("data_col").isin(list(INDOOR)))
                  .join(zones, "site_id", "left")
                  .withColumn("hour", local_hour_start("ts", site_zone("zone")))
                  .groupBy("site_id", "data_col", "hour")
                  .agg(F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("n"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(hourly_path))
+                 .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                 .withColumn("attempt", F.lit(attempt)))
+        delta.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{hourly_path}/data")
+        _commit(spark, hourly_path, batch_id, attempt)
     return write
 
 
 def hourly_view(spark: SparkSession, hourly_path: str) -> DataFrame:
-    """Current hourly means: the sums and counts of all batches per site, sensor and hour."""
-    if not path_exists(spark, hourly_path):
-        deltas = spark.createDataFrame([], HOURLY_DELTA_SCHEMA)
-    else:
-        deltas = spark.read.schema(HOURLY_DELTA_SCHEMA).parquet(hourly_path)
+    """Current hourly means: the sums and counts of all committed batches per site, sensor and hour."""
+    deltas = _committed_rows(spark, hourly_path, HOURLY_DELTA_SCHEMA)
     return (deltas.groupBy("site_id", "data_col", "hour")
             .agg((F.sum("value_sum") / F.sum("n")).alias("value"), F.sum("n").cast("bigint").alias("n")))
 

@@ -25,7 +25,7 @@ NIGHT2 = [_state("20", 1, 22), _state("24", 40, 22), _state("22", 2, 22, updated
 
 
 def _land(spark, folder, rows, name):
-    spark.createDataFrame(rows, STATE_CHANGES).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    spark.createDataFrame(rows, STATE_CHANGES).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
 def test_merge_stream_never_duplicates(spark, scratch):
@@ -45,11 +45,16 @@ def test_merge_stream_never_duplicates(spark, scratch):
         "site_id", "data_col", "entity_id", "ts", "value", "day")
     assert sorted(got.drop("last_updated").collect()) == sorted(want.collect())
     # Replaying the last batch after a failure changes nothing.
-    last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    last = max(stream.committed_batches(spark, table))
     before = sorted(got.collect())
     decoded = stream.decode_batch(spark.createDataFrame(NIGHT2, STATE_CHANGES), catalog, sites)
     stream.merge_readings(spark, decoded, table, last)
     assert sorted(stream.readings_view(spark, table).collect()) == before
+    # An attempt that wrote rows but never committed is ignored by readers.
+    stale = decoded.select("site_id", "data_col", "entity_id", "ts", "value", "last_updated", "row_key", "day",
+                           F.lit(last + 1).cast("long").alias("batch_id"), F.lit("uncommitted").alias("attempt"))
+    stale.write.mode("append").partitionBy("day", "batch_id", "attempt").parquet(f"{table}/data")
+    assert sorted(stream.readings_view(spark, table).collect()) == before
 
 
 def test_hourly_stream_equals_batch_means(spark, scratch):
