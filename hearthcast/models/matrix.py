@@ -47,7 +47,7 @@ class ArrayImputer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 def fit_fill_values(train: DataFrame, n_features: int, column: str = "features") -> list[float]:
     """Per-position training means; 0.0 for a position null in every training row.
 
-    One aggregate row of ``n_features`` values comes back to the driver.
+    One aggregate row of ``n_features`` values comes back to the Spark driver.
     """
     row = train.select(*[F.avg(F.col(column)[i]).alias(f"m{i}") for i in range(n_features)]).first()
     return [float(row[i]) if row is not None and row[i] is not None else 0.0

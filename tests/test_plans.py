@@ -1,6 +1,5 @@
 """The physical plans have the shape the design relies on."""
 
-import os
 
 from hearthcast import jobs
 from hearthcast.operators import features as feat
