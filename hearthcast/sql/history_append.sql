@@ -54,7 +54,7 @@ WITH states AS (
 ), stored AS (
     SELECT h.site_id, h.data_col,
            CASE WHEN regexp_full_match(h.datetime,
-                    '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?[+-][0-9]{2}:[0-9]{2}')
+                    '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?[+-][0-9]{2}:[0-9]{2}')
                 THEN TRY_CAST(h.datetime AS TIMESTAMPTZ) END AS tstz
     FROM sensor_history h
 ), stored_days AS (
