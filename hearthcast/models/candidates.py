@@ -86,9 +86,13 @@ class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, HasSeed,
 
 
 def candidate_pipeline(name: str, n_features: int, seed: int = SEED,
-                       features_col: str = VECTOR_COL) -> Pipeline:
-    """An unfitted pipeline for candidate ``name`` over ``features_col``."""
-    p = CANDIDATE_PARAMS[name]
+                       features_col: str = VECTOR_COL, overrides: dict | None = None) -> Pipeline:
+    """An unfitted pipeline for candidate ``name`` over ``features_col``.
+
+    ``overrides`` replaces entries of the candidate's settings (for example
+    fewer rounds when only the wiring is exercised).
+    """
+    p = {**CANDIDATE_PARAMS[name], **(overrides or {})}
     if name == "logreg":
         return Pipeline(stages=[
             StandardScaler(inputCol=features_col, outputCol="scaled", withMean=True, withStd=True),

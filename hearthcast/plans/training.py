@@ -62,10 +62,12 @@ class TrainingSettings:
 N_FEATURES = len(feature_columns())
 
 
-def fit_candidate(name: str, train: DataFrame, n_features: int = N_FEATURES, seed: int = SEED) -> PipelineModel:
+def fit_candidate(name: str, train: DataFrame, n_features: int = N_FEATURES, seed: int = SEED,
+                  overrides: dict | None = None) -> PipelineModel:
     """Fill values from ``train``, then the candidate's stages fitted on the filled rows."""
     imputer = ArrayImputer(inputCol="features", fillValues=fit_fill_values(train, n_features))
-    fitted = cand.candidate_pipeline(name, n_features, seed).fit(imputer.transform(train))
+    pipeline = cand.candidate_pipeline(name, n_features, seed, overrides=overrides)
+    fitted = pipeline.fit(imputer.transform(train))
     return PipelineModel(stages=[imputer, *fitted.stages])
 
 

@@ -3,6 +3,7 @@ import math
 import random
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from hearthcast.models import evaluate as ev
@@ -111,3 +112,32 @@ def test_feature_matrix_has_no_nulls(spark):
     df = _planted(spark, n=50)
     m = feature_matrix(df, df.where("site_id = 1"), 6).collect()
     assert all(v is not None and math.isfinite(v) for r in m for v in r.features)
+
+
+def test_boosting_candidates_recover_the_signal(spark):
+    # Twenty rounds exercise the same pipelines as the 400-round production settings.
+    df = _planted(spark)
+    split = holdout_split(df)
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    for name in ("gb", "xgb"):
+        model = fit_candidate(name, train, n_features=6, overrides={"maxIter": 20})
+        m = ev.confusion(ev.score(model, test)).first()
+        assert m.accuracy > 0.9, name
+        assert ev.native_importance(model, 6)[0] == max(ev.native_importance(model, 6))
+
+
+def test_cross_validation_picks_best_mean_with_ties_to_earlier(spark):
+    df = with_folds(_planted(spark, n=200))
+    scores = {"a": 1, "b": 1, "c": 0}
+
+    class Constant:
+        def __init__(self, p):
+            self.p = p
+
+        def transform(self, rows):
+            return rows.withColumn("probability", array_to_vector(F.array(F.lit(1 - self.p), F.lit(self.p))))
+
+    results = ev.cross_validate(df, lambda name, rows: Constant(scores[name]), ["c", "a", "b"], 5, parallelism=2)
+    chosen = {r["model"] for r in results if r["selected"]}
+    assert chosen == {"a"}
+    assert all(len([r for r in results if r["model"] == m]) == 5 for m in "abc")
