@@ -42,8 +42,14 @@ def export_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings from landed history-API responses."""
+    """Typed readings from landed history-API responses.
+
+    Responses that are not status 200 or do not parse are set aside, with
+    their response_id and reason, in a rejects table of a fresh run folder.
+    """
+    from hearthcast.session import new_run_dir
     lt = _landing(spark, tables_dir)
+    ingest.state_response_rejects(lt.state_responses).write.parquet(new_run_dir(spark, "api-readings") + "/rejects")
     return ingest.sensor_readings(lt.state_responses, lt.sensor_catalog, lt.sites).select(*READING_COLS)
 
 
@@ -105,8 +111,15 @@ def weather_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly weather per site from the latest fetch of each period, instants across clock changes."""
-    return weather.weather_hours(_landing(spark, tables_dir).weather_responses)
+    """Hourly weather per site from the latest fetch of each period, instants across clock changes.
+
+    Rejected responses are set aside with their reason in a rejects table of a
+    fresh run folder.
+    """
+    from hearthcast.session import new_run_dir
+    responses = _landing(spark, tables_dir).weather_responses
+    weather.weather_rejects(responses).write.parquet(new_run_dir(spark, "weather-hours") + "/rejects")
+    return weather.weather_hours(responses)
 
 
 def localize_dst(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,9 +373,16 @@ def latest_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Site days with readings landed after the nightly run closed them."""
+    """Site days with readings landed after the nightly run closed them.
+
+    The days are written as recomputation marks to a fresh run folder and
+    returned as read back.
+    """
     from hearthcast.plans.refresh import late_site_days
-    return late_site_days(_export(_landing(spark, tables_dir), keep_landing=True))
+    from hearthcast.session import new_run_dir
+    marks = new_run_dir(spark, "late-arrivals") + "/marks"
+    late_site_days(_export(_landing(spark, tables_dir), keep_landing=True)).write.parquet(marks)
+    return spark.read.parquet(marks).select("site_id", "day", "n_late", "last_landed")
 
 
 def catalog_check(spark: SparkSession, tables_dir: str) -> DataFrame:
