@@ -146,7 +146,9 @@ def time_order(readings: DataFrame, keys: Sequence[str] = ("site_id", "data_col"
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = Window.partitionBy(*keys, "_bucket").orderBy(F.col(time_col).asc_nulls_last())
+    # Ties on time are ordered by value, so equal rows are the only ones left in any order.
+    order = [F.col(time_col).asc_nulls_last()] + ([F.col("value")] if "value" in readings.columns else [])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     ranked = tagged.withColumn("_within", F.row_number().over(within))
     return (ranked.join(offsets, [*keys, "_bucket"], "inner")
             .withColumn("seq", (F.col("_offset") + F.col("_within")).cast("bigint"))
