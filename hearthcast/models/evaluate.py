@@ -25,7 +25,8 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """
     out = model.transform(df)
     if "probability" in out.columns:
-        p = vector_to_array(F.col("probability"))[1]
+        # Rows without a probability vector get a null probability instead of an error.
+        p = F.when(F.col("probability").isNotNull(), vector_to_array(F.col("probability"))[1])
     else:
         p = F.lit(None).cast("double")
     cols = [c for c in df.columns]
