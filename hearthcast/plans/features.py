@@ -78,7 +78,15 @@ class HourlyInputs:
 
 def hourly_inputs(readings: DataFrame, hours: DataFrame, sites: DataFrame,
                   settings: FeatureSettings = FeatureSettings()) -> HourlyInputs:
+    """The aligned inputs of one plan.
+
+    The weather hours feed two branches (observed and next-day). Partitioning
+    them by site once gives both the same exchange, so the response bodies are
+    parsed once; the next-day windows are keyed by site and need no further
+    shuffle.
+    """
     zones = site_zones(sites)
+    hours = hours.repartition("site_id")
     return HourlyInputs(observed_weather(hours), readings, next_day_weather(hours, zones), zones,
                         settings.fill_limit)
 
