@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthcast.llm import exact_dedup, simhash_dedup, url_filter
+from hearthcast.llm import exact_dedup, packing, simhash_dedup, token_files, url_filter
 from hearthcast.llm.url_filter import ALLOW, BLOCK, Rule
+from hearthcast.session import new_run_dir
 
 URL_RULES = [Rule(BLOCK, "net", "/"), Rule(ALLOW, "example.net", "/en/"),
              Rule(BLOCK, "example.com", "/de/"), Rule(ALLOW, "org", "/fr/")]
@@ -29,3 +30,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document that stays for every document, equal texts being one."""
     return exact_dedup.duplicate_groups(table(spark, tables_dir, "documents")).drop("n_points")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces, packed into sequences of 4,096 tokens."""
+    return packing.pack(table(spark, tables_dir, "documents"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and list what the files hold."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write(table(spark, tables_dir, "documents"), path)
+    return token_files.read(spark, path)
