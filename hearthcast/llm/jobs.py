@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthcast.llm import exact_dedup, packing, simhash_dedup, token_files, url_filter
+from hearthcast.llm import decontamination, exact_dedup, packing, simhash_dedup, token_files, toxicity, url_filter
 from hearthcast.llm.url_filter import ALLOW, BLOCK, Rule
 from hearthcast.session import new_run_dir
 
@@ -42,3 +43,22 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     token_files.write(table(spark, tables_dir, "documents"), path)
     return token_files.read(spark, path)
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and items of the benchmark found in every document."""
+    return decontamination.contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A model trained without the labels that are held out for measuring it."""
+    return toxicity.train(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, and its most toxic sentence."""
+    docs = table(spark, tables_dir, "documents")
+    scored = toxicity.scored(docs, toxicity_model(docs, table(spark, tables_dir, "labels")), ["doc_id"])
+    return scored.select("doc.doc_id", toxicity.held_out(F.col("doc.doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+                         "n_sentences", "worst_sentence")
