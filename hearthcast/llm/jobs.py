@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.llm import decontamination, exact_dedup, packing, simhash_dedup, token_files, toxicity, url_filter
+from hearthcast.llm import (
+    decontamination, exact_dedup, packing, simhash_dedup, token_files, toxicity, url_filter, warc_archive,
+)
 from hearthcast.llm.url_filter import ALLOW, BLOCK, Rule
 from hearthcast.session import new_run_dir
 
@@ -62,3 +64,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc.doc_id", toxicity.held_out(F.col("doc.doc_id")).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
                          "n_sentences", "worst_sentence")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back from them."""
+    path = new_run_dir(spark, "warc")
+    warc_archive.write(table(spark, tables_dir, "pages"), path)
+    return warc_archive.read(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
