@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.llm import (
-    decontamination, exact_dedup, packing, simhash_dedup, token_files, toxicity, url_filter, warc_archive,
+    decontamination, exact_dedup, packing, simhash_dedup, substring_dedup, token_files, toxicity,
+    url_filter, warc_archive,
 )
 from hearthcast.llm.url_filter import ALLOW, BLOCK, Rule
 from hearthcast.session import new_run_dir
@@ -72,3 +73,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc_archive.write(table(spark, tables_dir, "pages"), path)
     return warc_archive.read(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of earlier ones, and a checksum of the others."""
+    return (substring_dedup.without_repeats(table(spark, tables_dir, "documents"), ["doc_id"])
+            .select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
