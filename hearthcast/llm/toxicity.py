@@ -188,6 +188,11 @@ def scored(docs: DataFrame, model: Model, carry: list[str], text_col: str = "tex
     return rows.mapInArrow(of_batches, f"doc {kind}, score double, n_sentences int, worst_sentence int")
 
 
+def without_toxic(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    return scored(docs, model, docs.columns, text_col).where(F.col("score") < threshold).select("doc.*")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for measuring: the CRC-32 of its id leaves 2 when divided by 4."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
