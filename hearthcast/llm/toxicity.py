@@ -11,8 +11,8 @@ hashes of their ids. Scoring reads every document as a whole.
 
 Defined results for odd rows: a null or empty text has one empty sentence and
 gets the score of that; labels without an id or a value are left out, and of
-repeated labels the highest counts; without any label all scores are those of
-an empty text.
+repeated labels the highest counts; without labels of both kinds nothing is
+toxic.
 """
 
 from __future__ import annotations
@@ -67,13 +67,15 @@ def fit(known: list[int], hits: np.ndarray, sentence_sizes: np.ndarray, doc_size
 
     ``hits`` are the places in ``known`` of all sentences' terms in a row,
     ``sentence_sizes`` their number in each sentence and ``doc_sizes`` the
-    number of sentences in each document.
+    number of sentences in each document. Without known terms nothing is toxic.
     """
+    if not known:
+        return Model({}, -20.0)
     sentence_of = np.repeat(np.arange(len(sentence_sizes)), sentence_sizes)
     starts = np.cumsum(doc_sizes) - doc_sizes
     values = np.append(np.zeros(len(known)), -5.0)  # the last one is the bias
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, rounds + 1 if len(labels) else 1):
+    for step in range(1, rounds + 1):
         z = np.bincount(sentence_of, values[hits], len(sentence_sizes)) + values[-1]
         # 1 - P(document) is the product of 1 - p over sentences, exp(-total) here.
         total = np.clip(np.add.reduceat(np.logaddexp(0, z), starts), 1e-12, 500)
