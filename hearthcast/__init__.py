@@ -7,4 +7,4 @@ classifiers that flag cold days. Every operator is a DataFrame-to-DataFrame
 function keyed by ``site_id`` so that any number of sites run in one plan.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

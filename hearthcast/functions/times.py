@@ -8,6 +8,8 @@ fractional offsets and days of 23 or 25 hours.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,11 +100,12 @@ def localize_wall_clock(text, tz) -> Column:
     wall_us = F.unix_micros(wall)
     guess = F.to_utc_timestamp(wall, tz)
     guess_us = F.unix_micros(guess)
-    later = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(guess_us + F.lit(MICROS_PER_HOUR)), tz))
-    earlier = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(guess_us - F.lit(MICROS_PER_HOUR)), tz))
-    repeated = (later == wall_us) | (earlier == wall_us)
+    # Clocks change by an hour, or by half an hour in a few zones.
+    moves = [sign * MICROS_PER_HOUR // part for sign in (1, -1) for part in (1, 2)]
+    others = [local_micros(F.timestamp_micros(guess_us + F.lit(move)), tz) == wall_us for move in moves]
+    repeated = reduce(Column.__or__, others)
     skipped = local_micros(guess, tz) != wall_us
     return (F.when(wall.isNull() | tz.isNull(), F.lit(None).cast("timestamp"))
             .when(repeated, F.lit(None).cast("timestamp"))
-            .when(skipped, local_hour_start(guess, tz))
+            .when(skipped, F.timestamp_micros(guess_us - F.pmod(wall_us, F.lit(MICROS_PER_HOUR))))
             .otherwise(guess))

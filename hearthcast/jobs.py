@@ -18,15 +18,15 @@ from hearthcast.functions import labels, times
 from hearthcast.operators import features as feat
 from hearthcast.operators import ingest, timeseries, weather
 from hearthcast.plans import features as plan
-from hearthcast.session import use_utc
-from hearthcast.sources.tables import Landing
+from hearthcast.session import use_settings
+from hearthcast.sources.tables import Landing, RecentLanding
 
 READING_COLS = ["site_id", "data_col", "entity_id", "ts", "value", "day"]
 HOUR_COLS = ["site_id", "data_col", "hour", "value"]
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> Landing:
-    use_utc(spark)
+    use_settings(spark)
     return Landing(spark, tables_dir)
 
 
@@ -303,11 +303,11 @@ def indoor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def _history(spark: SparkSession, tables_dir: str, run_date: dt.date):
+def _history(spark: SparkSession, tables_dir: str, run_date: dt.date, store_dir: str | None = None):
     from hearthcast.plans import history as hplan
     from hearthcast.session import new_run_dir
     from hearthcast.sources.history_store import HistoryStore
-    store = HistoryStore(spark, new_run_dir(spark, "history") + "/store")
+    store = HistoryStore(spark, store_dir or new_run_dir(spark, "history") + "/store")
     return hplan, hplan.history_context(_landing(spark, tables_dir), store, run_date)
 
 
@@ -330,21 +330,28 @@ def new_days_only(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.d
     return hplan.new_days(ctx)
 
 
-def history_overwrite(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13)) -> DataFrame:
+def history_overwrite(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13),
+                      store_dir: str | None = None) -> DataFrame:
     """First-run backfill of sensors without history; returns the rows written."""
-    hplan, ctx = _history(spark, tables_dir, run_date)
+    hplan, ctx = _history(spark, tables_dir, run_date, store_dir)
     return hplan.backfill(ctx)
 
 
-def history_append(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13)) -> DataFrame:
+def history_append(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13),
+                   store_dir: str | None = None) -> DataFrame:
     """Append each sensor's newest batch day unless stored; returns the rows appended."""
-    hplan, ctx = _history(spark, tables_dir, run_date)
+    hplan, ctx = _history(spark, tables_dir, run_date, store_dir)
     return hplan.append_newest_day(ctx)
 
 
-def history_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13)) -> DataFrame:
-    """Daily incremental history sync; returns the rows added."""
-    hplan, ctx = _history(spark, tables_dir, run_date)
+def history_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 13),
+                 store_dir: str | None = None) -> DataFrame:
+    """Daily incremental history sync; returns the rows added.
+
+    Give the same ``store_dir`` every night to keep one history; the default is
+    a new, empty store.
+    """
+    hplan, ctx = _history(spark, tables_dir, run_date, store_dir)
     return hplan.sync(ctx)
 
 
@@ -408,7 +415,7 @@ def lookback_window(spark: SparkSession, tables_dir: str,
                     run_date: dt.date = dt.date(2025, 4, 13), length: int = 8) -> DataFrame:
     """Readings of the eight local days before the run date plus the run date's forecast."""
     from hearthcast.plans.scoring import lookback_rows
-    lt = _landing(spark, tables_dir)
+    lt = RecentLanding(_landing(spark, tables_dir), run_date - dt.timedelta(days=length), run_date)
     return lookback_rows(_export(lt), weather.weather_hours(lt.weather_responses),
                          ingest.site_zones(lt.sites), run_date, length)
 
@@ -420,7 +427,7 @@ RUN_DATE = dt.date(2025, 4, 13)
 
 def _trained(spark: SparkSession, tables_dir: str) -> str:
     from hearthcast.plans.training import ensure_training
-    use_utc(spark)
+    use_settings(spark)
     return ensure_training(spark, tables_dir)
 
 
@@ -551,19 +558,24 @@ def predict_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily run
 
-def _daily(spark: SparkSession, tables_dir: str, run_date: dt.date) -> tuple[DataFrame, str]:
+def _daily(spark: SparkSession, tables_dir: str, run_date: dt.date,
+           store_dir: str | None = None) -> tuple[DataFrame, str]:
     from hearthcast.models.registry import load_model
     from hearthcast.plans.prediction import daily_run
     from hearthcast.session import new_run_dir
     run = _trained(spark, tables_dir)
     model, _ = load_model(spark, run)
     out = new_run_dir(spark, "daily")
-    return daily_run(spark, _landing(spark, tables_dir), model, out, run_date), out
+    return daily_run(spark, _landing(spark, tables_dir), model, out, run_date, store_dir), out
 
 
-def daily_prediction(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """The whole daily run for every site; one prediction per site with feature days."""
-    return _daily(spark, tables_dir, run_date)[0]
+def daily_prediction(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE,
+                     store_dir: str | None = None) -> DataFrame:
+    """The whole daily run for every site; one prediction per site with feature days.
+
+    ``store_dir`` is the history store that all nightly runs share.
+    """
+    return _daily(spark, tables_dir, run_date, store_dir)[0]
 
 
 def prediction_commands(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from hearthcast.models.splits import unit_draw
 
-# Rows per permutation bucket: a feature is shuffled among the rows of one
-# bucket, so no task ever holds more than this many rows of a permutation.
-PERMUTATION_BUCKET_ROWS = 200_000
+# Rows are put in random order in this many parts, each sorted by one task.
+ORDER_PARTS = 1024
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Adds p_positive (probability of class 1), prediction (p > 0.5) and confidence.
 
-    A model without a probability column gives null p_positive and confidence.
+    A model without probabilities keeps its own class as the prediction and
+    gives null p_positive and confidence.
     """
     out = model.transform(df)
     if "probability" in out.columns:
@@ -29,12 +29,12 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
         p = F.when(F.col("probability").isNotNull(), vector_to_array(F.col("probability"))[1])
     else:
         p = F.lit(None).cast("double")
-    cols = [c for c in df.columns]
-    out = out.select(*cols, p.alias("p_positive"))
-    pred = F.when(F.col("p_positive").isNull(), F.lit(None)).otherwise(
-        (F.col("p_positive") > 0.5).cast("int"))
+    own_class = F.col("prediction") if "prediction" in out.columns else F.lit(None)
+    cols = [c for c in df.columns if c != "prediction"]
+    out = out.select(*cols, p.alias("p_positive"), own_class.cast("int").alias("own_class"))
+    pred = F.coalesce((F.col("p_positive") > 0.5).cast("int"), F.col("own_class"))
     conf = F.when(pred == 1, F.col("p_positive")).otherwise(1.0 - F.col("p_positive"))
-    return out.withColumn("prediction", pred.cast("int")).withColumn("confidence", conf)
+    return out.withColumn("prediction", pred).withColumn("confidence", conf).drop("own_class")
 
 
 def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -93,34 +93,41 @@ def cross_validate(train: DataFrame, fit: Callable[[str, DataFrame], PipelineMod
     return results
 
 
+def random_order(rows: DataFrame, keys: Sequence[str], salt: str, seed: int) -> DataFrame:
+    """Adds ``slot``: 1, 2, ... in an order drawn from the key columns, within each ``r``.
+
+    Rows are numbered in parts of the draw's range, shifted by the size of the
+    parts before, so no task sorts them all.
+    """
+    draw = unit_draw(salt, seed, *keys, "r")
+    parted = rows.withColumn("_draw", draw).withColumn("_part", F.floor(F.col("_draw") * ORDER_PARTS))
+    earlier = Window.partitionBy("r").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parted.groupBy("r", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("r", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("r", "_part").orderBy("_draw", *keys))
+    return (parted.withColumn("_within", within).join(before, ["r", "_part"])
+            .withColumn("slot", F.col("_before") + F.col("_within"))
+            .drop("_draw", "_part", "_within", "_before"))
+
+
 def permutation_importance(model: PipelineModel, test: DataFrame, n_features: int,
-                           repeats: int = 5, seed: int = 42,
-                           bucket_rows: int = PERMUTATION_BUCKET_ROWS) -> list[tuple[int, float]]:
+                           repeats: int = 5, seed: int = 42) -> list[tuple[int, float]]:
     """Mean drop in positive-class F1 when one feature is shuffled, per feature position.
 
-    All (feature, repeat) permutations are scored in one pass: the test rows
-    are expanded once per feature and repeat, each copy takes the feature value
-    of a randomly drawn partner within its bucket, and F1 is aggregated by
-    (feature, repeat). Returns (position from 0, importance).
+    Each repeat pairs every test row with a partner, by the places of both in
+    two random orders of all test rows. A feature is shuffled by taking the
+    partner's value; the variants for the single features are made after the
+    pairing. Returns (position from 0, importance).
     """
     base = confusion(score(model, test)).first()["f1"]
-    n = test.count()
-    buckets = max(1, math.ceil(n / bucket_rows))
-    rows = test.select("site_id", "day", "features", "label")
-    expanded = (rows.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1))))
-                .withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))))
-    expanded = expanded.withColumn(
-        "b", F.floor(unit_draw("perm-bucket", seed, "site_id", "day", "j", "r") * buckets))
-    w = Window.partitionBy("j", "r", "b")
-    expanded = (expanded
-                .withColumn("slot", F.row_number().over(w.orderBy("site_id", "day")))
-                .withColumn("draw_slot", F.row_number().over(
-                    w.orderBy(unit_draw("perm-order", seed, "site_id", "day", "j", "r"), "site_id", "day"))))
-    donors = expanded.select("j", "r", "b", F.col("draw_slot").alias("slot"),
-                             F.element_at("features", F.col("j") + 1).alias("donor_value"))
-    permuted = (expanded.drop("draw_slot").join(donors, ["j", "r", "b", "slot"], "inner")
-                .withColumn("features", F.transform(
-                    "features", lambda x, i: F.when(i == F.col("j"), F.col("donor_value")).otherwise(x))))
+    keys = ["site_id", "day"]
+    rows = (test.select(*keys, "features", "label")
+            .withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))))
+    partners = random_order(rows, keys, "partner", seed).select("r", "slot", F.col("features").alias("partner"))
+    permuted = (random_order(rows, keys, "row", seed).join(partners, ["r", "slot"])
+                .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1))))
+                .withColumn("features", F.transform("features", lambda x, i: F.when(
+                    i == F.col("j"), F.get("partner", F.col("j"))).otherwise(x))))
     scored = score(model, permuted.select("site_id", "day", "features", "label", "j", "r"))
     y, p = F.col("label") == 1, F.col("prediction") == 1
 

@@ -24,23 +24,34 @@ STATE_IDENTITY = ("site_id", "entity_id", "state", "last_changed", "last_updated
 
 def site_zones(sites: DataFrame) -> DataFrame:
     """One row per site: its zone (the default zone when unknown) and connector."""
-    return (sites.select("site_id", site_zone("tz").alias("zone"), "connector")
-            .dropDuplicates(["site_id"]))
+    return sites.select("site_id", site_zone("tz").alias("zone"), "connector")
 
 
 def input_sensors(catalog: DataFrame) -> DataFrame:
     """Catalog entities that feed readings (role 'input'), one row per site and entity."""
     return (catalog.where(F.col("role") == "input")
-            .select("site_id", "entity_id", "sensor", "data_col", "kind")
-            .dropDuplicates(["site_id", "entity_id"]))
+            .select("site_id", "entity_id", "sensor", "data_col", "kind"))
+
+
+def zoned_sensors(catalog: DataFrame, sites: DataFrame, connector: str | None = None) -> DataFrame:
+    """Input sensors with their site's zone; of one kind of connector only if given.
+
+    Sites and catalog are both small beside the readings, which then need one
+    join for sensor, zone and connector.
+    """
+    zones = site_zones(sites)
+    if connector is not None:
+        return input_sensors(catalog).join(zones.where(F.col("connector") == connector).drop("connector"), "site_id")
+    return (input_sensors(catalog).join(zones.drop("connector"), "site_id", "left")
+            .withColumn("zone", site_zone("zone")))
 
 
 def route_sensors(states: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tag state rows with their input sensor, value column and decoder kind.
 
     Rows of entities outside the catalog, and of output entities, are dropped.
-    The catalog side is small per site; adaptive execution broadcasts it when
-    its measured size allows and otherwise splits the hot site's partitions.
+    The catalog has one row per sensor. Adaptive execution broadcasts it when
+    its measured size allows and otherwise splits the partitions of hot sensors.
     """
     return states.join(input_sensors(catalog), ["site_id", "entity_id"], "inner")
 
@@ -71,15 +82,8 @@ def parse_times(states: DataFrame) -> DataFrame:
                          parse_instant("last_changed").alias("ts"))
 
 
-def _with_day(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    zones = site_zones(sites).select("site_id", "zone")
-    return (readings.join(zones, "site_id", "left")
-            .withColumn("zone", site_zone("zone"))
-            .withColumn("day", local_day("ts", "zone")))
-
-
 def export_readings(states: DataFrame, catalog: DataFrame, sites: DataFrame,
-                    keep_landing: bool = False) -> DataFrame:
+                    keep_landing: bool = False, connector: str | None = None) -> DataFrame:
     """Typed readings of every site's input sensors from landed hub state rows.
 
     Rows equal in every column but ``landed_at`` count once. Routing and
@@ -89,9 +93,10 @@ def export_readings(states: DataFrame, catalog: DataFrame, sites: DataFrame,
     one task. Long attribute texts are grouped by their SHA-256 digest.
 
     Columns: site_id, data_col, entity_id, ts, value, day, zone, and with
-    ``keep_landing`` also first_landed_at and last_updated.
+    ``keep_landing`` also first_landed_at and last_updated. ``connector``
+    restricts the readings to sites of that kind.
     """
-    routed = route_sensors(states, catalog)
+    routed = states.join(zoned_sensors(catalog, sites, connector), ["site_id", "entity_id"])
     decoded = (routed
                .withColumn("value", decode_state("kind", "state"))
                .withColumn("ts", parse_instant("last_changed"))
@@ -99,9 +104,9 @@ def export_readings(states: DataFrame, catalog: DataFrame, sites: DataFrame,
     collapsed = (decoded
                  .groupBy("site_id", "entity_id", "state", "last_changed", "last_updated",
                           F.sha2(F.col("attributes"), 256).alias("attributes_digest"),
-                          "data_col", "ts", "value")
+                          "data_col", "ts", "value", "zone")
                  .agg(F.min("landed_at").alias("first_landed_at")))
-    out = _with_day(collapsed, sites)
+    out = collapsed.withColumn("day", local_day("ts", "zone"))
     cols = ["site_id", "data_col", "entity_id", "ts", "value", "day", "zone"]
     if keep_landing:
         cols += ["first_landed_at", "last_updated"]
@@ -137,7 +142,8 @@ def state_response_rejects(responses: DataFrame) -> DataFrame:
             .select("response_id", "site_id", "entity_id", "status", "reason"))
 
 
-def sensor_readings(responses: DataFrame, catalog: DataFrame, sites: DataFrame) -> DataFrame:
+def sensor_readings(responses: DataFrame, catalog: DataFrame, sites: DataFrame,
+                    connector: str | None = None) -> DataFrame:
     """Typed readings from landed history-API responses.
 
     A state object repeated across responses of one site (same entity,
@@ -145,26 +151,22 @@ def sensor_readings(responses: DataFrame, catalog: DataFrame, sites: DataFrame)
     """
     objects = state_history_scan(responses).select(
         "site_id", "entity_id", "state", "last_changed", "last_updated")
-    routed = objects.join(input_sensors(catalog), ["site_id", "entity_id"], "inner")
+    routed = objects.join(zoned_sensors(catalog, sites, connector), ["site_id", "entity_id"])
     decoded = (routed
                .withColumn("value", decode_state("kind", "state"))
                .withColumn("ts", parse_instant("last_changed"))
                .where(F.col("value").isNotNull() & F.col("ts").isNotNull()))
     distinct = decoded.dropDuplicates(["site_id", "entity_id", "state", "last_changed",
                                        "last_updated"])
-    out = _with_day(distinct, sites)
-    return out.select("site_id", "data_col", "entity_id", "ts", "value", "day", "zone")
+    return (distinct.withColumn("day", local_day("ts", "zone"))
+            .select("site_id", "data_col", "entity_id", "ts", "value", "day", "zone"))
 
 
 def site_readings(states: DataFrame, responses: DataFrame, catalog: DataFrame,
                   sites: DataFrame) -> DataFrame:
     """Readings by each site's connector: hub exports for 'export' sites, API responses for 'api' sites."""
-    connectors = site_zones(sites).select("site_id", "connector")
-    export = export_readings(states, catalog, sites).join(
-        connectors.where(F.col("connector") == "export").select("site_id"), "site_id", "left_semi")
-    api = sensor_readings(responses, catalog, sites).join(
-        connectors.where(F.col("connector") == "api").select("site_id"), "site_id", "left_semi")
-    return export.unionByName(api)
+    return export_readings(states, catalog, sites, connector="export").unionByName(
+        sensor_readings(responses, catalog, sites, connector="api"))
 
 
 def entity_range_filter(states: DataFrame, catalog: DataFrame, start: dt.date, end: dt.date,
@@ -192,26 +194,25 @@ def judge_states(states_with_ids: DataFrame, catalog: DataFrame) -> DataFrame:
     columns but landed_at), 'not_input', 'bad_time', 'bad_state'.
 
     The copy that stays clean is chosen by a grouped minimum, so a group of
-    copies of any size is merged map-side, and the duplicates are found by an
-    anti-join on the unique row identity rather than by ranking the group.
+    copies of any size is merged map-side. Only groups of several rows are
+    joined back, which leaves the copies but the first as duplicates.
     """
-    digest = F.sha2(F.col("attributes"), 256).alias("attributes_digest")
-    keepers = (states_with_ids
-               .groupBy("site_id", "entity_id", "state", "last_changed", "last_updated", digest)
-               .agg(F.min(F.struct("landed_at", "row_file", "row_index")).alias("k"))
-               .select(F.col("k.row_file").alias("row_file"), F.col("k.row_index").alias("row_index"),
-                       F.lit(True).alias("_keeper")))
+    columns = ("site_id", "entity_id", "state", "last_changed", "last_updated", "attributes")
+    identity = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256).alias("_identity")
+    place = F.struct("landed_at", "row_file", "row_index")
+    copied = (states_with_ids.groupBy(identity).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).drop("_n"))
     sensors = input_sensors(catalog).select("site_id", "entity_id", "data_col", "kind",
                                             F.lit(True).alias("is_input"))
-    checked = (states_with_ids.join(keepers, ["row_file", "row_index"], "left")
+    checked = (states_with_ids.withColumn("_identity", identity).join(copied, "_identity", "left")
                .join(sensors, ["site_id", "entity_id"], "left")
                .withColumn("ts", parse_instant("last_changed"))
                .withColumn("value", decode_state("kind", "state")))
-    reason = (F.when(F.col("_keeper").isNull(), F.lit("duplicate"))
+    reason = (F.when(F.col("_first") != place, F.lit("duplicate"))
               .when(F.col("is_input").isNull(), F.lit("not_input"))
               .when(F.col("ts").isNull(), F.lit("bad_time"))
               .when(F.col("value").isNull(), F.lit("bad_state")))
-    return checked.withColumn("reason", reason).drop("_keeper", "is_input", "kind")
+    return checked.withColumn("reason", reason).drop("_identity", "_first", "is_input", "kind")
 
 
 REJECT_COLUMNS = ["site_id", "entity_id", "state", "last_changed", "last_updated", "landed_at", "reason"]

@@ -29,11 +29,14 @@ from hearthcast.operators.features import feature_columns
 from hearthcast.operators.timeseries import FILL_LIMIT_HOURS, MA_WINDOWS
 from hearthcast.functions.labels import ON_FROM, ON_UNTIL
 from hearthcast.plans.features import feature_table
-from hearthcast.session import path_exists, read_text, shared_dir, write_text
+from hearthcast.session import add_pointer, find_pointer, shared_dir
 from hearthcast.sources.tables import Landing
 
 INPUT_TABLES = ("sites", "sensor_catalog", "state_changes", "state_responses", "weather_responses")
-DONE_MARKER = "_TRAINING_DONE"
+# Folder of pointers to finished runs.
+FINISHED = "finished"
+# Partitions of the training table.
+PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class TrainingSettings:
     scoring: str = "f1"
     candidates: tuple[str, ...] = cand.CANDIDATES
     repeats: int = 5
+    partitions: int = PARTITIONS
     parallelism: int = 8
     windows: tuple[int, ...] = tuple(MA_WINDOWS)
     fill_limit: int = FILL_LIMIT_HOURS
@@ -81,8 +85,11 @@ def _fingerprint(spark: SparkSession, tables_dir: str, settings: TrainingSetting
         qualified = fs.makeQualified(p)
         stamp = ""
         if fs.exists(p):
-            for st in fs.listStatus(p):
-                stamp += f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()};"
+            files, found = fs.listFiles(p, True), []
+            while files.hasNext():
+                st = files.next()
+                found.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()};")
+            stamp = "".join(sorted(found))
         parts.append(f"{qualified.toString()}={stamp}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
 
@@ -95,38 +102,34 @@ def _labelled(features: DataFrame) -> DataFrame:
     return features.withColumn("label", F.col("freezing_on_tomorrow").cast("double"))
 
 
-# Rows per partition of the training table: iterative fits run one job per round,
-# so a small table in many partitions pays task overhead on every round.
-ROWS_PER_PARTITION = 50_000
-
-
-def materialized_features(spark: SparkSession, landing: Landing, root: str) -> DataFrame:
+def materialized_features(spark: SparkSession, landing: Landing, root: str,
+                          partitions: int = PARTITIONS) -> DataFrame:
     """The feature table with its holdout split, written once under ``root`` and read back.
 
-    It is read back in about one partition per ROWS_PER_PARTITION rows.
+    Tree models draw their samples by partition. The rows are therefore dealt to
+    a fixed number of partitions by their key, in the order of their key.
     """
-    marker = f"{root}/_FEATURES"
-    if not path_exists(spark, marker):
+    folder = find_pointer(spark, f"{root}/features")
+    if folder is None:
         folder = f"{root}/features-{uuid.uuid4().hex[:12]}"
         holdout_split(feature_table(landing)).write.parquet(folder)
-        write_text(spark, marker, folder)
-    data = spark.read.parquet(read_text(spark, marker).strip())
-    wanted = max(1, -(-data.count() // ROWS_PER_PARTITION))
-    return data.coalesce(wanted) if data.rdd.getNumPartitions() > wanted else data
+        add_pointer(spark, f"{root}/features", folder)
+    return (spark.read.parquet(folder).repartition(partitions, "site_id", "day")
+            .sortWithinPartitions("site_id", "day"))
 
 
 def candidate_model(spark: SparkSession, landing: Landing, root: str, name: str,
                     settings: TrainingSettings = TrainingSettings()) -> tuple[PipelineModel, DataFrame]:
     """One candidate fitted on the training rows (saved once under ``root``) and the test rows."""
-    data = _labelled(materialized_features(spark, landing, root))
-    marker = f"{root}/candidates/{name}.done"
-    if path_exists(spark, marker):
-        model, _ = load_model(spark, read_text(spark, marker).strip())
+    data = _labelled(materialized_features(spark, landing, root, settings.partitions))
+    folder = find_pointer(spark, f"{root}/candidates/{name}")
+    if folder is not None:
+        model, _ = load_model(spark, folder)
     else:
-        folder = f"{root}/candidates/{name}-{uuid.uuid4().hex[:12]}"
+        folder = f"{root}/models/{name}-{uuid.uuid4().hex[:12]}"
         model = fit_candidate(name, data.where(F.col("split") == "train"), seed=settings.seed)
         save_model(model, folder)
-        write_text(spark, marker, folder)
+        add_pointer(spark, f"{root}/candidates/{name}", folder)
     return model, data.where(F.col("split") == "test")
 
 
@@ -148,7 +151,7 @@ def run_training(spark: SparkSession, landing: Landing, root: str,
     Returns the folder of the finished run (``root``/run-<id>).
     """
     run = f"{root}/run-{uuid.uuid4().hex[:12]}"
-    data = _labelled(materialized_features(spark, landing, root)).cache()
+    data = _labelled(materialized_features(spark, landing, root, settings.partitions)).cache()
     train = with_folds(data.where(F.col("split") == "train"), settings.n_folds, settings.seed).cache()
     test = data.where(F.col("split") == "test").cache()
 
@@ -199,7 +202,7 @@ def run_training(spark: SparkSession, landing: Landing, root: str,
     save_record(spark, run, record)
     for df in (data, train, test):
         df.unpersist()
-    write_text(spark, f"{root}/{DONE_MARKER}", run)
+    add_pointer(spark, f"{root}/{FINISHED}", run)
     return run
 
 
@@ -207,9 +210,7 @@ def ensure_training(spark: SparkSession, tables_dir: str,
                     settings: TrainingSettings = TrainingSettings()) -> str:
     """The folder of a finished training run on these inputs, training one if there is none."""
     root = training_root(spark, tables_dir, settings)
-    marker = f"{root}/{DONE_MARKER}"
-    if path_exists(spark, marker):
-        run = read_text(spark, marker).strip()
-        if path_exists(spark, f"{run}/model/metadata"):
-            return run
+    run = find_pointer(spark, f"{root}/{FINISHED}")
+    if run is not None:
+        return run
     return run_training(spark, Landing(spark, tables_dir), root, settings)

@@ -60,6 +60,16 @@ SENSOR_HISTORY = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+PUBLISHED_PREDICTIONS = T.StructType([
+    T.StructField("publication_id", T.LongType()),
+    T.StructField("site_id", T.LongType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("prediction", T.IntegerType()),
+    T.StructField("confidence", T.DoubleType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 TABLES = {
     "sites": SITES,
     "sensor_catalog": SENSOR_CATALOG,
@@ -67,6 +77,7 @@ TABLES = {
     "state_responses": STATE_RESPONSES,
     "weather_responses": WEATHER_RESPONSES,
     "sensor_history": SENSOR_HISTORY,
+    "published_predictions": PUBLISHED_PREDICTIONS,
 }
 
 # A state-history response body: a list of lists of state objects. Only the

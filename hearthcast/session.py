@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot sensor's join even where an aggregate follows and needs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -26,25 +28,29 @@ def build_session(master: str | None = None, app_name: str = "hearthcast",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    use_utc(spark)
-    return spark
+    return use_settings(spark)
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC; local days are derived explicitly per site."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def use_settings(spark: SparkSession) -> SparkSession:
+    """Set the package defaults that a running session can still take; every job relies on them."""
+    for key, value in DEFAULT_CONF.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
     It is the checkpoint folder named by the session (``spark.checkpoint.dir``
-    or ``SparkContext.setCheckpointDir``). When the session names none, a
-    folder under the warehouse directory is registered as the checkpoint dir.
+    or ``SparkContext.setCheckpointDir``). A local session that names none gets
+    a folder under its warehouse directory; on a cluster that is an error.
     """
     sc = spark.sparkContext
     found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         found = warehouse.rstrip("/") + "/hearthcast-checkpoints"
         sc.setCheckpointDir(found)
@@ -73,31 +79,43 @@ def _fs(spark: SparkSession, path: str):
 def write_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create one small text file (a run record or commit marker); never replaces a file.
 
-    Returns False, writing nothing, when ``path`` already exists: the first
-    writer of a marker wins.
+    The text is written under a hidden name first and then renamed, so a stopped
+    writer never leaves an empty or partial file. Returns False when ``path``
+    already exists: the first writer of a marker wins.
     """
     hpath, fs = _fs(spark, path)
     if fs.exists(hpath):
         return False
-    try:
-        out = fs.create(hpath, False)
-    except Exception:
-        if fs.exists(hpath):
-            return False
-        raise
+    draft, _ = _fs(spark, f"{hpath.getParent().toString()}/.{hpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    return bool(fs.rename(draft, hpath))
+
+
+def add_pointer(spark: SparkSession, folder: str, target: str) -> None:
+    """Publish ``target``, a finished folder, among the pointers in ``folder``."""
+    write_text(spark, f"{folder}/{uuid.uuid4().hex}", target)
+
+
+def find_pointer(spark: SparkSession, folder: str) -> str | None:
+    """A published folder that still exists, or None; pointers to missing folders are passed over."""
+    for name in list_names(spark, folder):
+        target = read_text(spark, f"{folder}/{name}").strip()
+        if target and path_exists(spark, target):
+            return target
+    return None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    """Names of the entries of ``folder`` that are not hidden (empty when it does not exist)."""
     hpath, fs = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+    names = (st.getPath().getName() for st in fs.listStatus(hpath))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,46 +20,34 @@ def table_path(base_dir: str, name: str) -> str:
 SPREAD_TABLES = ("state_changes", "state_responses", "weather_responses", "sensor_history")
 
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Spread a scan that has fewer splits than ``min_partitions`` over that many tasks.
-
-    Large inputs already have many splits and pass through unchanged; a small
-    landing file (one row group) would otherwise put all its parsing on one core.
-    """
-    if not min_partitions or df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               with_row_id: bool = False, min_partitions: int | None = None) -> DataFrame:
+               with_row_id: bool = False, scan_partitions: int | None = None) -> DataFrame:
     """Read a landing table with its declared schema.
 
     ``with_row_id`` adds ``row_file`` and ``row_index``: the file and position
     of each row, a stable identity that survives recomputation, used to tell
     exact copies apart without ranking a whole group of copies in one task.
-    ``min_partitions`` spreads small scans (see ``spread``).
+    ``scan_partitions`` deals the rows to that many tasks after the scan, which
+    helps tables that landed as one row group and costs a shuffle.
     """
     df = spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
     if with_row_id:
         df = df.select("*", F.col("_metadata.file_path").alias("row_file"),
                        F.col("_metadata.row_index").alias("row_index"))
-    return spread(df, min_partitions)
+    return df.repartition(scan_partitions) if scan_partitions else df
 
 
 class Landing:
     """The landing tables of one deployment, read lazily from ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, min_partitions: int | None = -1):
+    def __init__(self, spark: SparkSession, base_dir: str, scan_partitions: int | None = None):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
-        # -1: the session's default parallelism; None: never spread.
-        self.min_partitions = (spark.sparkContext.defaultParallelism if min_partitions == -1
-                               else min_partitions)
+        self.scan_partitions = scan_partitions
 
     def _read(self, name: str) -> DataFrame:
-        floor = self.min_partitions if name in SPREAD_TABLES else None
-        return read_table(self.spark, self.base_dir, name, min_partitions=floor)
+        parts = self.scan_partitions if name in SPREAD_TABLES else None
+        return read_table(self.spark, self.base_dir, name, scan_partitions=parts)
 
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name)
@@ -86,3 +75,33 @@ class Landing:
     @cached_property
     def sensor_history(self) -> DataFrame:
         return self._read("sensor_history")
+
+    @cached_property
+    def published_predictions(self) -> DataFrame:
+        return self._read("published_predictions")
+
+
+class RecentLanding(Landing):
+    """The landing tables, restricted to rows that can hold data of the days ``first`` to ``last``.
+
+    States land after they change and weather calls name their period, so both
+    restrictions reach the scans. They leave ``MARGIN`` days on either side for
+    the sites' zones; exact days are chosen later.
+    """
+
+    MARGIN = dt.timedelta(days=2)
+
+    def __init__(self, landing: Landing, first: dt.date, last: dt.date):
+        super().__init__(landing.spark, landing.base_dir, landing.scan_partitions)
+        self.first, self.last = first - self.MARGIN, last + self.MARGIN
+
+    def _read(self, name: str) -> DataFrame:
+        rows = super()._read(name)
+        if name == "state_changes":
+            return rows.where(F.col("landed_at") >= F.lit(dt.datetime.combine(self.first, dt.time(0), dt.timezone.utc)))
+        if name == "state_responses":
+            return rows.where((F.col("end_time") >= self.first.isoformat())
+                              & (F.col("start_time") < (self.last + dt.timedelta(days=1)).isoformat()))
+        if name == "weather_responses":
+            return rows.where((F.col("end_date") >= F.lit(self.first)) & (F.col("start_date") <= F.lit(self.last)))
+        return rows

@@ -127,11 +127,8 @@ def test_entity_range_filter_uses_utc_days(spark):
         "2025-03-24T00:00:00+00:00", "2025-03-30T23:59:59.999+00:00", "2025-03-31T00:30:00+01:00"]
 
 
-def test_small_scans_are_spread_and_large_ones_kept(spark, sf001):
-    from hearthcast.sources.tables import Landing, spread
-    landing = Landing(spark, sf001, min_partitions=6)
-    assert landing.state_changes.rdd.getNumPartitions() >= 6
-    assert Landing(spark, sf001, min_partitions=None).state_changes.rdd.getNumPartitions() == \
+def test_scans_are_spread_only_on_request(spark, sf001):
+    from hearthcast.sources.tables import Landing
+    assert Landing(spark, sf001, scan_partitions=6).state_changes.rdd.getNumPartitions() == 6
+    assert Landing(spark, sf001).state_changes.rdd.getNumPartitions() == \
         spark.read.parquet(f"{sf001}/state_changes.parquet").rdd.getNumPartitions()
-    wide = spark.range(0, 1000, numPartitions=12)
-    assert spread(wide, 6).rdd.getNumPartitions() == 12
