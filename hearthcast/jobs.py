@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions import labels, times
 from hearthcast.operators import features as feat
-from hearthcast.operators import ingest, timeseries, weather
+from hearthcast.operators import ingest, monitoring, timeseries, weather
 from hearthcast.plans import features as plan
 from hearthcast.session import use_settings
 from hearthcast.sources.tables import Landing, RecentLanding
@@ -643,3 +643,36 @@ def weather_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History-API responses set aside: bad status or a body that is not a list of lists."""
     return ingest.state_response_rejects(_landing(spark, tables_dir).state_responses)
+
+
+# ---------------------------------------------------------------- monitoring
+
+def _site_readings(landing: Landing) -> DataFrame:
+    return ingest.site_readings(landing.state_changes, landing.state_responses, landing.sensor_catalog, landing.sites)
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans in which an indoor sensor sent nothing for longer than gaps are filled."""
+    return monitoring.sensor_outages(_site_readings(_landing(spark, tables_dir)))
+
+
+def boiler_duty_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each local day that a site's boiler was on."""
+    return monitoring.boiler_duty_cycle(_site_readings(_landing(spark, tables_dir)))
+
+
+def freezing_flag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether published predictions agreed with the sites' own freezing flags."""
+    lt = _landing(spark, tables_dir)
+    return monitoring.freezing_flag_agreement(lt.published_predictions, _site_readings(lt), ingest.site_zones(lt.sites))
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of each day's weather forecast against the weather observed later."""
+    lt = _landing(spark, tables_dir)
+    return monitoring.forecast_accuracy(weather.weather_hours(lt.weather_responses), ingest.site_zones(lt.sites))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 4, 8)) -> DataFrame:
+    """How far each feature's distribution has moved since the cut-off date."""
+    return monitoring.feature_drift(plan.feature_table(_landing(spark, tables_dir)), feat.feature_columns(), cutoff)
