@@ -106,7 +106,7 @@ def _suffixes(window: int, run: int):
             parts = []
             for doc_id, key, text, shared in zip(batch["id"].to_pylist(), batch["key"].to_pylist(), batch["text"],
                                                  batch["shared"]):
-                words = HASHES.of(text.as_py().split())
+                words = HASHES.of((text.as_py() or b"").split())
                 wanted = shared.values.to_numpy().view(np.uint64)
                 starts = np.flatnonzero(np.isin(smallest_runs(words, window, run), wanted))
                 edges = run_hashes(words, window // 2)
@@ -120,7 +120,7 @@ def _suffixes(window: int, run: int):
             first, second, ids, places = (a[order] for a in (first, second, ids, places))
             settled = repeats(first, second, ids)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(settled, places.view(np.uint64) * np.uint64(BASE), first).view(np.int64)),
+                [pa.array(np.where(settled, places, first.view(np.int64))),
                  pa.array(second.view(np.int64), mask=settled), pa.array(ids), pa.array(places)],
                 ["first", "second", "id", "place"])
     return of_batches
@@ -165,11 +165,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marked = long_docs.join(firsts, "digest")
     copies = marked.where("id > first_id").select("id", "key", F.lit(None).cast("array<int>").alias("starts"))
 
-    runs = marked.where("id = first_id").select("id", "key", F.explode("runs").alias("run"))
+    runs = marked.where("id = first_id").select("id", F.explode("runs").alias("run"))
     shared = (runs.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low < high").select("run"))
-    with_shared = runs.join(shared, "run").groupBy("id", "key").agg(F.collect_set("run").alias("shared"))
-    suffixes = (texts.join(with_shared, ["id", "key"]).select("id", "key", "text", "shared")
+    with_shared = runs.join(shared, "run").groupBy("id").agg(F.collect_set("run").alias("shared"))
+    suffixes = (texts.join(with_shared, "id").select("id", "key", "text", "shared")
                 .mapInArrow(_suffixes(window, run), "first long, second long, id long, place long"))
     passages = (suffixes.repartition("first", "second").sortWithinPartitions("first", "second", "id")
                 .mapInArrow(_walk, "id long, key long, start int")
