@@ -61,12 +61,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     extremes = (members.groupBy("hash", "part").agg(F.min("body").alias("low"), F.max("body").alias("high"))
                 .groupBy("hash").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     # Different texts with one hash: their SHA-256 tells them apart.
-    collided = extremes.where("low <> high").select("hash", F.lit(True).alias("collided"))
+    collided = stored(extremes.where("low <> high").select("hash", F.lit(True).alias("collided")), "exact-dedup")
     keyed = (rows.join(collided, "hash", "left")
              .select("id", "n_points", "sha", "hash", F.when(F.col("collided"), F.col("sha")).alias("extra"))
              .withColumn("key", F.concat("hash", F.coalesce("extra", F.lit(b"")))))
     order = F.struct("n_points", (-F.col("id")).alias("minus_id"))
-    groups = keyed.groupBy("key").agg(F.count("*").alias("group_size"), F.max(order).alias("best"))
+    # Joined as tables of their own, so that the rows of a large group can be split.
+    groups = stored(keyed.groupBy("key").agg(F.count("*").alias("group_size"), F.max(order).alias("best")),
+                    "exact-dedup")
     return (keyed.join(groups, "key")
             .select(F.col("id").alias(id_col), (-F.col("best.minus_id")).alias("keep_id"), "group_size",
                     order.eqNullSafe(F.col("best")).alias("kept"),
