@@ -14,7 +14,8 @@ def _toward_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
         sides = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     else:
         sides = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    lowest = sides.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
+    # Stored, so that the links of a node with very many neighbours can be split in the join.
+    lowest = stored(sides.groupBy("u").agg(F.least("u", F.min("v")).alias("low")), "components")
     moved = sides.join(lowest, "u")
     if larger_only:
         return moved.where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        edges = stored(_toward_smallest(_toward_smallest(edges, True), False)
-                       .where("u <> v").distinct(), "components")
+        for larger_only in (True, False):
+            edges = stored(_toward_smallest(edges, larger_only).where("u <> v").distinct(), "components")
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
