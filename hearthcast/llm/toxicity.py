@@ -2,8 +2,9 @@
 
 A sentence's score is the logistic function of the summed weights of its terms:
 its words and their beginnings.
-A document is toxic if any of its sentences is, so its score is the noisy-or of
-theirs. Weights are fitted to document labels by gradient descent; the scores
+A document is toxic if any of its sentences is, so its score is a noisy-or over
+them. The bias counts once a document and a sentence adds only what its terms
+raise it by, so length alone makes no document toxic. Weights are fitted to document labels by gradient descent; the scores
 of single sentences then tell where a document offends.
 
 The fit uses at most ``max_rows`` labelled documents, those with the smallest
@@ -49,7 +50,7 @@ def sentences(text: bytes | None) -> list[bytes]:
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """Weights of hashed terms and the bias of a sentence."""
+    """Weights of hashed terms and the bias, the log-odds of a document without any of them."""
 
     weights: dict[int, float]
     bias: float
@@ -61,6 +62,11 @@ def terms(sentence: bytes) -> set[bytes]:
     return words.union(w[:n] + b"*" for n in BEGINNINGS for w in words if len(w) > n)
 
 
+def raised(z: np.ndarray, bias: float) -> np.ndarray:
+    """What sentences with the log-odds ``z`` add to the -log(1 - P) of their document, beyond the bias."""
+    return np.logaddexp(0, np.maximum(z, bias)) - np.logaddexp(0, bias)
+
+
 def fit(known: list[int], hits: np.ndarray, sentence_sizes: np.ndarray, doc_sizes: np.ndarray, labels: np.ndarray,
         rounds: int = 150, rate: float = 0.2, decay: float = 1e-4) -> Model:
     """Fit the weights of ``known`` terms to labelled documents.
@@ -76,12 +82,15 @@ def fit(known: list[int], hits: np.ndarray, sentence_sizes: np.ndarray, doc_size
     values = np.append(np.zeros(len(known)), -5.0)  # the last one is the bias
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):
-        z = np.bincount(sentence_of, values[hits], len(sentence_sizes)) + values[-1]
-        # 1 - P(document) is the product of 1 - p over sentences, exp(-total) here.
-        total = np.clip(np.add.reduceat(np.logaddexp(0, z), starts), 1e-12, 500)
+        bias = values[-1]
+        z = np.bincount(sentence_of, values[hits], len(sentence_sizes)) + bias
+        # 1 - P(document) is exp(-total).
+        total = np.clip(np.logaddexp(0, bias) + np.add.reduceat(raised(z, bias), starts), 1e-12, 500)
         by_total = np.where(labels > 0, -1 / np.expm1(total), 1.0)
-        by_z = np.repeat(by_total, doc_sizes) / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(hits, by_z[sentence_of], len(known)), by_z.sum()) / len(labels)
+        of_sentence, at_bias = np.repeat(by_total, doc_sizes), 1 / (1 + np.exp(-bias))
+        by_z = np.where(z >= bias, of_sentence / (1 + np.exp(-z)), 0)
+        by_bias = at_bias * by_total.sum() + (by_z - at_bias * of_sentence)[z >= bias].sum()
+        gradient = np.append(np.bincount(hits, by_z[sentence_of], len(known)), by_bias) / len(labels)
         gradient[:-1] += decay * values[:-1]
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient ** 2 - square)
@@ -167,8 +176,8 @@ class Scorer:
 
     def document(self, text: bytes | None) -> tuple[float, int, int]:
         """A document's score, the number of its sentences and the place of the most toxic one."""
-        z = np.array([self.sentence(s) for s in sentences(text)])
-        return float(-np.expm1(-np.logaddexp(0, z).sum())), len(z), int(z.argmax())
+        z, bias = np.array([self.sentence(s) for s in sentences(text)]), self.model.bias
+        return float(-np.expm1(-np.logaddexp(0, bias) - raised(z, bias).sum())), len(z), int(z.argmax())
 
 
 def scored(docs: DataFrame, model: Model, carry: list[str], text_col: str = "text") -> DataFrame:

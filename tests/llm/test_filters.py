@@ -68,6 +68,10 @@ def test_toxic_documents_are_found(spark, no_docs):
     assert scores[5000]["score"] == scores[5001]["score"] < toxicity.THRESHOLD
     worst = scores[600]["worst_sentence"]
     assert any(w in rows[600][1].split(". ")[worst] for w in insults)
+    long_text = ". ".join(" ".join(rng.choices(plain, k=8)) for _ in range(100_000))
+    scorer = toxicity.Scorer(model)
+    assert scorer.document(long_text.encode())[0] < toxicity.THRESHOLD
+    assert scorer.document(f"{long_text}. {insults[0]}".encode())[0] >= toxicity.THRESHOLD
     kept = toxicity.without_toxic(docs, model)
     assert kept.columns == docs.columns and 900 < kept.count() < 1000
     unlabelled = toxicity.train(docs, labels.limit(0))
