@@ -34,8 +34,9 @@ from hearthcast.llm.words import plain_words
 
 MAX_ROWS = 20_000
 MAX_TERMS = 2_000
-# Terms in fewer toxic documents, or with a smaller surplus of them in standard deviations, get no weight.
+# Terms in fewer toxic documents get no weight.
 MIN_DOCUMENTS = 3
+# Terms that clean documents have too need this surplus of toxic ones, in standard deviations.
 MIN_SURPLUS = 4.0
 # Bytes of a word's beginnings.
 BEGINNINGS = (4, 5, 6)
@@ -118,7 +119,7 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[int]:
     surplus = (F.col("toxic") - both * share) / F.sqrt(both * (share * (1 - share)) + 1)
     rows = (sample.select("text", "label").mapInArrow(of_batches, "term long, clean long, toxic long")
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where(F.col("toxic") >= MIN_DOCUMENTS).where(surplus >= MIN_SURPLUS)
+            .where(F.col("toxic") >= MIN_DOCUMENTS).where((F.col("clean") == 0) | (surplus >= MIN_SURPLUS))
             .orderBy(surplus.desc(), "term").limit(max_terms))
     return sorted(r["term"] for r in rows.collect())
 

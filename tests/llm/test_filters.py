@@ -2,6 +2,8 @@
 
 import random
 
+from xxhash import xxh32_intdigest
+
 from hearthcast.llm import decontamination, toxicity, url_filter
 from hearthcast.llm.url_filter import ALLOW, BLOCK, Rule
 from hearthcast.llm.words import plain_words
@@ -79,6 +81,15 @@ def test_toxic_documents_are_found(spark, no_docs):
     assert toxicity.scored(no_docs, toxicity.train(no_docs, labels), ["doc_id"]).count() == 0
 
 
+def test_rare_toxic_words_get_weight(spark):
+    """Made-up texts: three of eleven toxic documents share an invented insult that no clean one has."""
+    words = [b"zorkling"] * 3 + [b"blarg"] * 2 + [b"plain"] * 95
+    rows = [(word, int(i < 11)) for i, word in enumerate(words)]
+    known = toxicity.telling_terms(spark.createDataFrame(rows, "text binary, label int"), 100)
+    assert xxh32_intdigest(b"zorkling") in known
+    assert xxh32_intdigest(b"blarg") not in known
+
+
 def test_url_rules_and_classifier(spark):
     rules = [Rule(BLOCK, "net", "/"), Rule(ALLOW, "example.net", "/en/")]
     urls = ["http://WWW.Example.NET/en/1?x", "https://a.net/De#y", "http://a.net", "http://notexample.net/en/", "no url",
