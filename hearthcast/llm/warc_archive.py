@@ -96,9 +96,10 @@ def with_refers_to(pages: DataFrame, id_col: str, url_col: str, html_col: str) -
     html = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size"), html.alias("html"))
-    first = (rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-             .select(F.col("digest").alias("shared"), "first"))
+    # Joined as a table of its own, so that the pages of a common payload can be split.
+    first = stored(rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
+                   .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+                   .select(F.col("digest").alias("shared"), "first"), "shared-payloads")
     # Short payloads all stay responses; a key of their own spreads them over the tasks.
     shared = F.when(F.col("size") >= MIN_REVISIT_BYTES, F.col("digest")).otherwise(
         F.concat_ws(" ", F.lit("short"), "page_id", "url"))

@@ -1,6 +1,7 @@
 """WARC archives are read back whole, by scan and by key."""
 
 import hashlib
+import random
 from collections import Counter
 
 from hearthcast.llm import warc_archive
@@ -35,3 +36,26 @@ def test_archive_round_trip(spark, texts):
     assert not list(lookup.find("org,nowhere)/"))
     warc_archive.write(pages.limit(0), f"{path}-empty")
     assert warc_archive.read(spark, f"{path}-empty").count() == 0
+
+
+def test_pages_of_a_common_payload_are_split(spark):
+    rng = random.Random(2)
+    common, *others = ["".join(rng.choices("abcdefghijklmnop", k=20_000)) for _ in range(101)]
+    rows = [(i, "http://example.org/", common if i % 2 else others[i // 2 % 100]) for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    path = new_run_dir(spark, "test-warc-common")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        warc_archive.write(pages, path)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    found = warc_archive.captures(spark, path).collect()
+    assert len(found) == 400
+    assert len({r["file"] for r in found if r["page_id"] % 2}) > 1
