@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.llm import (
-    decontamination, exact_dedup, packing, simhash_dedup, substring_dedup, token_files, toxicity,
-    url_filter, warc_archive,
+    alignment, decontamination, exact_dedup, packing, simhash_dedup, substring_dedup, token_files, toxicity,
+    url_filter, warc_archive, whitening,
 )
 from hearthcast.llm.url_filter import ALLOW, BLOCK, Rule
 from hearthcast.session import new_run_dir
@@ -79,3 +79,21 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document lie in passages of earlier ones, and a checksum of the others."""
     return (substring_dedup.without_repeats(table(spark, tables_dir, "documents"), ["doc_id"])
             .select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first four whitened principal components, one row for each component."""
+    rows = whitening.whiten(table(spark, tables_dir, "embeddings"), n_components=4)
+    number = F.explode(F.sequence(F.lit(1), F.least(F.lit(4), F.size("explained")))).alias("component")
+    return rows.select("*", number).select(
+        "vec_id", "component", "n", F.col("deviation").cast("long").alias("deviation"),
+        F.get("whitened", F.col("component") - 1).alias("whitened"),
+        F.get("explained", F.col("component") - 1).alias("explained"), "identity_error")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how common their links are."""
+    aligned = alignment.align(table(spark, tables_dir, "documents"), ["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.with_link_counts(aligned, [
+        F.col("doc.doc_id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", digest])
