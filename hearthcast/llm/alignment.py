@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -41,9 +40,11 @@ BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK = re.compile(rb" [^ ]*(?:(?:(?<=[ \t-\r])|(?<=\xc2\xa0)) [^ ]*)*")
 AFTER_WORD = re.compile(rb"[^ \t-\r](?<!\xc2\xa0) ")
 SPACE_MARK = "▁"
-# Bytes of chunks remembered by a worker; with their alignment they take about 50 times as much.
-MAX_CHUNK_BYTES = 8_000_000
-ROWS_AT_ONCE = 500
+# Chunks remembered by a worker, about 800 bytes each.
+MAX_CHUNKS = 300_000
+ROWS_AT_ONCE = 250
+# Pairs of ids that are broadcast at most, about 100 MB; more are joined by shuffling.
+MAX_BROADCAST = 2_000_000
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,10 +69,20 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return groups[:len(a_ends)], groups[len(a_ends):], a_linked, b_linked
 
 
+def cut_only(chunks: list[bytes], ids: list[list[int]], token_bytes: list[bytes], sizes: np.ndarray) -> bool:
+    """Whether the tokens' bytes are those of the chunks, for each of them."""
+    flat = np.fromiter(chain.from_iterable(ids), np.int64)
+    ends = np.append(0, np.cumsum(sizes[flat]))[np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))]
+    return (np.array_equal(ends, np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks))))
+            and b"".join(map(token_bytes.__getitem__, flat.tolist())) == b"".join(chunks))
+
+
 class ChunkAlignments(dict):
-    """Maps a chunk (bytes) to its groups as text, its four counts, and its linked pairs; None if changed.
+    """Numbers chunks (bytes) in the order they are met, and keeps the alignment of each.
 
-    A pair is the A id times 2^32 plus the B id.
+    ``groups`` holds the groups as text, ``counts`` the numbers of A tokens, B
+    tokens, groups and links (all 0 for a chunk that a tokenizer changes), and
+    ``pairs`` the linked pairs of all chunks in a row.
     """
 
     def __init__(self, byte_bpe: Tokenizer, piece_bpe: SentencePieceProcessor):
@@ -80,69 +91,94 @@ class ChunkAlignments(dict):
         self.byte_bpe, self.piece_bpe = byte_bpe, piece_bpe
         letters = {letter: bytes([b]) for b, letter in enumerate(BYTE_LETTERS)}
         names = [byte_bpe.id_to_token(i) for i in range(byte_bpe.get_vocab_size())]
-        self.a_bytes = [b"".join(letters.get(c, c.encode()) for c in name) for name in names]
+        self.a_bytes = [b"".join([letters.get(c, c.encode()) for c in name]) for name in names]
         pieces = [piece_bpe.id_to_piece(i) for i in range(piece_bpe.vocab_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if piece_bpe.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
                         for i, piece in enumerate(pieces)]
         if any(AFTER_WORD.search(token) for token in self.a_bytes + self.b_bytes):
             raise ValueError("a token of the vocabulary holds a space after a word")
-        self.size = 0
-
-    def learn(self, chunks: list[bytes]) -> None:
-        """Align chunks that are not known yet, all at once."""
-        if self.size > MAX_CHUNK_BYTES:
-            self.clear()
-            self.size = 0
-        new = [chunk for chunk in set(chunks) if chunk not in self]
-        if not new:
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes))
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[bytes] = []
+        self.groups: list[str] = []
+        self.counts, self.pairs = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
+
+    def __missing__(self, chunk: bytes) -> int:
+        self.new.append(chunk)
+        self[chunk] = number = len(self)
+        return number
+
+    def learn(self) -> None:
+        """Align all chunks met since the last call."""
+        chunks, self.new = self.new, []
+        if not chunks:
             return
-        self.size += sum(map(len, new))
-        texts = [chunk.decode("utf-8", "replace") for chunk in new]
-        a_ids = [found.ids for found in self.byte_bpe.encode_batch(texts, add_special_tokens=False)]
+        texts = [chunk.decode("utf-8", "replace") for chunk in chunks]
+        a_ids = [found.ids for found in self.byte_bpe.encode_batch_fast(texts, add_special_tokens=False)]
         b_ids = self.piece_bpe.encode([text[1:] for text in texts], num_threads=1)  # it puts a space before
-        for i, chunk in enumerate(new):
-            if not chunk[1:]:  # it puts none before an empty text
-                b_ids[i] = [self.piece_bpe.piece_to_id(SPACE_MARK)]
-            if (b"".join([self.a_bytes[t] for t in a_ids[i]]) != chunk
-                    or b"".join([self.b_bytes[t] for t in b_ids[i]]) != chunk):
-                self[chunk] = a_ids[i] = b_ids[i] = None
-        kept = [i for i, ids in enumerate(a_ids) if ids is not None]
-        if kept:
-            self._align([new[i] for i in kept], [a_ids[i] for i in kept], [b_ids[i] for i in kept])
-
-    def _align(self, chunks: list[bytes], a_ids: list[list[int]], b_ids: list[list[int]]) -> None:
+        if b" " in chunks:  # but none before an empty text
+            b_ids[chunks.index(b" ")] = [self.piece_bpe.piece_to_id(SPACE_MARK)]
+        if not (cut_only(chunks, a_ids, self.a_bytes, self.a_sizes) and cut_only(chunks, b_ids, self.b_bytes, self.b_sizes)):
+            for i, (chunk, *both) in enumerate(zip(chunks, a_ids, b_ids)):
+                if any(b"".join([token_bytes[t] for t in of]) != chunk
+                       for of, token_bytes in zip(both, (self.a_bytes, self.b_bytes))):
+                    a_ids[i] = b_ids[i] = []
+
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
-        a_groups, b_groups, a_linked, b_linked = overlaps(
-            np.cumsum([len(self.a_bytes[t]) for t in a]), np.cumsum([len(self.b_bytes[t]) for t in b]))
-        pairs = (a[a_linked] << 32) | b[b_linked]
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a_ids, b_ids))
+        a_groups, b_groups, a_linked, b_linked = overlaps(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
+        of_chunk = np.repeat(np.arange(len(chunks)), n_a)
+        first = np.ones(len(a), bool)
+        first[1:] = a_groups[1:] != a_groups[:-1]
+        counts = np.stack([n_a, n_b, np.bincount(of_chunk[first], minlength=len(chunks)),
+                           np.bincount(of_chunk[a_linked], minlength=len(chunks))], axis=1)
+        self.counts = np.concatenate([self.counts, counts])
+        self.pairs = np.concatenate([self.pairs, a[a_linked] * len(self.b_bytes) + b[b_linked]])
 
         groups, is_b = np.concatenate([a_groups, b_groups]), np.repeat([0, 1], [len(a), len(b)])
-        order = np.lexsort((is_b, groups))
+        order = np.argsort(groups * 2 + is_b, kind="stable")
         groups, is_b = groups[order], is_b[order]
-        marks = np.where(groups[1:] != groups[:-1], ";", np.where(is_b[1:] != is_b[:-1], "|", ",")).tolist()
-        written = list(chain.from_iterable(zip(["", *marks], map(str, np.concatenate([a, b])[order].tolist()))))
-
-        a_end = b_end = link_end = 0
-        for chunk, a_of, b_of in zip(chunks, a_ids, b_ids):
-            a_start, b_start, link_start = a_end, b_end, link_end
-            a_end, b_end = a_start + len(a_of), b_start + len(b_of)
-            link_end = np.searchsorted(a_linked, a_end)
-            text = "".join(written[2 * (a_start + b_start) + 1:2 * (a_end + b_end)])
-            self[chunk] = (text, (len(a_of), len(b_of), int(a_groups[a_end - 1] - a_groups[a_start]) + 1,
-                                  int(link_end - link_start)), pairs[link_start:link_end].copy())
-
-    def of(self, text: bytes) -> tuple:
-        """A text's groups, its four counts, and its distinct pairs with the number of links of each."""
-        chunks = CHUNK.findall(b" " + text) if text else []
-        self.learn(chunks)
-        times = Counter(chunks)
-        found = [self[chunk] for chunk in times]
-        if not found or None in found:
-            return "", (0, 0, 0, 0), [], []
-        counts = np.fromiter(times.values(), np.int64, len(times))
-        pairs, places = np.unique(np.concatenate([pairs for _, _, pairs in found]), return_inverse=True)
-        links = np.bincount(places, np.repeat(counts, [len(pairs) for _, _, pairs in found])).astype(np.int32)
-        return ";".join([self[chunk][0] for chunk in chunks]), counts @ np.array([n for _, n, _ in found]), pairs, links
+        marks = np.where(groups[1:] != groups[:-1], 2, is_b[1:] != is_b[:-1]).tolist()
+        ids = map(str, np.concatenate([a, b])[order].tolist())
+        written = list(chain.from_iterable(zip(ids, chain(map(",|;".__getitem__, marks), [""]))))
+        ends = (2 * np.cumsum(n_a + n_b)).tolist()
+        self.groups += ["".join(written[start:end - 1]) for start, end in zip([0, *ends], ends)]
+
+    def align(self, texts: list[bytes]) -> tuple[list[str], list[np.ndarray], pa.Array, pa.Array]:
+        """The texts' groups, their four counts, and their distinct pairs with the number of links of each.
+
+        A pair is given as the A id times 2^32 plus the B id.
+        """
+        if len(self) > MAX_CHUNKS:
+            self.forget()
+        chunks = [CHUNK.findall(b" " + text) if text else [] for text in texts]
+        sizes = np.fromiter(map(len, chunks), np.int64, len(texts))
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(chunks)), np.int64, sizes.sum())
+        del chunks
+        self.learn()
+        doc = np.repeat(np.arange(len(texts)), sizes)
+        changed = np.bincount(doc[self.counts[numbers, 0] == 0], minlength=len(texts)) > 0
+        if changed.any():
+            numbers, doc, sizes = numbers[~changed[doc]], doc[~changed[doc]], np.where(changed, 0, sizes)
+
+        groups, listed, start = [], numbers.tolist(), 0
+        for size in sizes.tolist():
+            groups.append(";".join(map(self.groups.__getitem__, listed[start:start + size])))
+            start += size
+        counts = [np.bincount(doc, of[numbers], len(texts)).astype(np.int64) for of in self.counts.T]
+
+        n_links = self.counts[numbers, 3]
+        places = np.repeat((np.cumsum(self.counts[:, 3]) - self.counts[:, 3])[numbers] - np.cumsum(n_links) + n_links,
+                           n_links) + np.arange(n_links.sum())
+        n_pairs = len(self.a_bytes) * len(self.b_bytes)
+        found, times = np.unique(np.repeat(doc, n_links) * n_pairs + self.pairs[places], return_counts=True)
+        ends = pa.array(np.searchsorted(found, np.arange(len(texts) + 1) * n_pairs).astype(np.int32))
+        a, b = np.divmod(found % n_pairs, len(self.b_bytes))
+        return (groups, counts, pa.ListArray.from_arrays(ends, pa.array((a << 32) | b)),
+                pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))))
 
 
 @lru_cache(maxsize=1)
@@ -171,13 +207,11 @@ def align(docs: DataFrame, carry: list[str], text_col: str = "text", folder: str
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                texts, counts, pairs, links = zip(*[memory.of(text.as_py() or b"") for text in part["text"]])
-                counts = np.array(counts, np.int64)
+                groups, counts, pairs, links = memory.align([text.as_py() or b"" for text in part["text"]])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc"], pa.array(np.arange(row, row + len(texts))), *map(pa.array, counts.T), pa.array(texts),
-                     pa.array(pairs, pa.list_(pa.int64())), pa.array(links, pa.list_(pa.int32()))],
-                    ["doc", "row", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "links"])
-                row += len(texts)
+                    [part["doc"], pa.array(np.arange(row, row + len(part))), *map(pa.array, counts), pa.array(groups),
+                     pairs, links], ["doc", "row", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "links"])
+                row += len(part)
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"),
                        F.col(text_col).cast("binary").alias("text"))
@@ -204,6 +238,8 @@ def with_link_counts(aligned: DataFrame, columns: list[str | Column]) -> DataFra
     """
     # Stored, so that the links of a very common pair can be split in the join.
     counts = stored(pair_counts(aligned), "alignment-pairs")
+    if counts.count() <= MAX_BROADCAST:
+        counts = F.broadcast(counts)
     links = (aligned.select("row", F.explode(F.arrays_zip("pairs", "links")).alias("link"))
              .select("row", F.col("link.pairs").alias("pair"), F.col("link.links").cast("long").alias("n")))
     sums = stored(links.join(counts, "pair").groupBy("row").agg(
