@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.llm import (
-    alignment, decontamination, exact_dedup, packing, simhash_dedup, substring_dedup, token_files, toxicity,
+    alignment, decontamination, exact_dedup, packing, repeated_bytes, simhash_dedup, substring_dedup, token_files, toxicity,
     url_filter, warc_archive, whitening,
 )
 from hearthcast.llm.url_filter import ALLOW, BLOCK, Rule
@@ -97,3 +97,9 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     return alignment.with_link_counts(aligned, [
         F.col("doc.doc_id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", digest])
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document lie in strings that occur twice, and a checksum of the others."""
+    found = repeated_bytes.without_repeated_bytes(table(spark, tables_dir, "documents"), ["doc_id"])
+    return found.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
