@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.llm import (
-    alignment, decontamination, exact_dedup, packing, repeated_bytes, simhash_dedup, substring_dedup, token_files, toxicity,
-    url_filter, warc_archive, whitening,
+    alignment, decontamination, exact_dedup, packing, repeated_bytes, simhash_dedup, substring_dedup,
+    token_files, toxicity, url_filter, warc_archive, whitening,
 )
 from hearthcast.llm.url_filter import ALLOW, BLOCK, Rule
 from hearthcast.session import new_run_dir

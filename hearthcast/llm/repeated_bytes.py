@@ -73,7 +73,7 @@ def _pieces(window: int, run: int):
             rows, seen = [], set()
             for t1, t2, doc_id, text, shared in zip(*[batch[c].to_pylist() for c in ("t1", "t2", "id", "text")],
                                                     batch["shared"]):
-                smallest = smallest_runs(_symbols(text), window, run)
+                smallest, every = (smallest_runs(_symbols(text), n, run) for n in (window, run))
                 edges = np.append(np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1])), len(smallest))
                 wanted = np.isin(smallest[edges[:-1]], shared.values.to_numpy().view(np.uint64))
                 for start, end in zip(edges[:-1][wanted].tolist(), edges[1:][wanted].tolist()):
@@ -82,7 +82,8 @@ def _pieces(window: int, run: int):
                         size = min(end - first, PIECE_WINDOWS)
                         piece = text[first:first + size + window - 1]
                         name = xxh3_128_digest(piece)
-                        rows.append((t1, t2, doc_id, first, size, group, name, None if name in seen else piece))
+                        again = np.count_nonzero(every[first:first + size + window - run] == smallest[start]) > 1
+                        rows.append((t1, t2, doc_id, first, size, group, again, name, None if name in seen else piece))
                         seen.add(name)
             columns = list(zip(*rows)) or [[]] * len(PIECE.names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PIECE.types)], schema=PIECE)
@@ -90,7 +91,7 @@ def _pieces(window: int, run: int):
 
 
 PIECE = pa.schema([("t1", pa.int64()), ("t2", pa.int64()), ("id", pa.int64()), ("start", pa.int64()),
-                   ("size", pa.int32()), ("run", pa.int64()), ("name", pa.binary()), ("piece", pa.binary())])
+                   ("size", pa.int32()), ("run", pa.int64()), ("again", pa.bool_()), ("name", pa.binary()), ("piece", pa.binary())])
 
 
 def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
@@ -111,8 +112,20 @@ def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
     return ranks[:len(text)]
 
 
-def _repeats(pieces: pa.Table, window: int, keep_first: bool) -> pa.RecordBatch:
-    """The windows of every piece that also occur elsewhere, or earlier, as ranges [from, to)."""
+def _repeats(pieces: pa.Table, window: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """The windows of every piece that also occur in another one, or earlier, as ranges [low, high).
+
+    A piece that is alone in its group and holds its run once has none and is left out, unless it has copies.
+    """
+    runs = pieces["run"].to_numpy()
+    changes = np.concatenate([[True], runs[1:] != runs[:-1], [True]])
+    alone = changes[:-1] & changes[1:] & ~pieces["again"].to_numpy()
+    if alone.any():
+        copied = pieces.filter(pa.array(alone & (pieces["n"].to_numpy() > 1)))
+        yield _found(copied, np.zeros(len(copied) + 1), np.zeros(0), np.zeros(0))
+        pieces = pieces.filter(pa.array(~alone))
+    if not len(pieces):
+        return
     texts, sizes = pieces["piece"].to_pylist(), pieces["size"].to_numpy()
     ranks = suffix_ranks(np.frombuffer(b"".join(texts), np.uint8), window)
     begins = np.cumsum([0, *map(len, texts[:-1])])
@@ -130,12 +143,15 @@ def _repeats(pieces: pa.Table, window: int, keep_first: bool) -> pa.RecordBatch:
     ends = np.append(np.flatnonzero((steps == -1) | (offset == 0)), len(hit))
     high = ends[np.searchsorted(ends, low, "right")]
     counts = np.bincount(of_piece[low], minlength=len(texts))
-    ranges = pa.StructArray.from_arrays([pa.array(offset[low].astype(np.int32)),
-                                         pa.array((offset[high - 1] + 1).astype(np.int32))], ["low", "high"])
+    yield _found(pieces, np.append(0, np.cumsum(counts)), offset[low], offset[high - 1] + 1)
+
+
+def _found(pieces: pa.Table, ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    """The pieces with their ranges; those of piece i are numbers ends[i] to ends[i + 1]."""
+    ranges = pa.StructArray.from_arrays([pa.array(side.astype(np.int32)) for side in (low, high)], ["low", "high"])
     return pa.RecordBatch.from_arrays(
-        [pieces["name"].combine_chunks(), pieces["n"].combine_chunks(), pieces["id"].combine_chunks(),
-         pieces["start"].combine_chunks(), pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ranges)],
-        ["name", "n", "first_id", "first_start", "ranges"])
+        [*[pieces[c].combine_chunks() for c in ("name", "n", "id", "start")],
+         pa.ListArray.from_arrays(ends.astype(np.int32), ranges)], ["name", "n", "first_id", "first_start", "ranges"])
 
 
 def _blocks(window: int, keep_first: bool):
@@ -148,18 +164,18 @@ def _blocks(window: int, keep_first: bool):
             ends = np.append(np.flatnonzero(runs[1:] != runs[:-1]) + 1, len(runs)).tolist()
             grown = np.append(0, np.cumsum(batch["size"].to_numpy() + (window - 1)))
             if waiting and runs[0] != waiting[-1]["run"][-1].as_py() and held >= BLOCK_BYTES:
-                yield _repeats(pa.Table.from_batches(waiting), window, keep_first)
+                yield from _repeats(pa.Table.from_batches(waiting), window, keep_first)
                 waiting, held = [], 0
             start = 0
             for end in ends[:-1]:  # the last group may go on in the next batch
                 if held + grown[end] - grown[start] >= BLOCK_BYTES:
                     waiting.append(batch.slice(start, end - start))
-                    yield _repeats(pa.Table.from_batches(waiting), window, keep_first)
+                    yield from _repeats(pa.Table.from_batches(waiting), window, keep_first)
                     waiting, held, start = [], 0, end
             waiting.append(batch.slice(start))
             held += grown[-1] - grown[start]
         if waiting:
-            yield _repeats(pa.Table.from_batches(waiting), window, keep_first)
+            yield from _repeats(pa.Table.from_batches(waiting), window, keep_first)
     return of_task
 
 
@@ -180,13 +196,14 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_BYTES, run: int = RU
     rows = texts.alias("a").join(one_copy.alias("b"), (F.col("a.t1") == F.col("b.t1")) & (F.col("a.t2") == F.col("b.t2"))
                                  & F.col("a.id").eqNullSafe(F.col("b.id"))).select("a.*", "b.shared")
     pieces = stored(rows.select("t1", "t2", "id", "text", "shared").mapInArrow(
-        _pieces(window, run), "t1 long, t2 long, id long, start long, size int, run long, name binary, piece binary"),
+        _pieces(window, run), "t1 long, t2 long, id long, start long, size int, run long, again boolean, name binary, "
+                              "piece binary"),
         "repeated-bytes-pieces", compression="zstd")
 
     place = F.struct("id", "start")
     groups = (pieces.groupBy("run", "name", "size").agg(
-        F.count("*").alias("n"), F.min(place).alias("first"), F.max("piece").alias("piece"))
-        .select("run", "name", "size", "n", "first.id", "first.start", "piece"))
+        F.count("*").alias("n"), F.min(place).alias("first"), F.max("again").alias("again"), F.max("piece").alias("piece"))
+        .select("run", "name", "size", "n", "first.id", "first.start", "again", "piece"))
     # Stored, so that the places of a very common piece can be split in the join.
     found = stored(groups.repartition("run").sortWithinPartitions("run").mapInArrow(
         _blocks(window, keep_first), "name binary, n long, first_id long, first_start long, "
