@@ -13,7 +13,7 @@ import math
 import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed, Param, Params, TypeConverters
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthcast.models.boosting import MAX_ROWS, BoostedTrees
 from hearthcast.models.matrix import VECTOR_COL
 
 CANDIDATES = ("logreg", "svm_rbf", "rf", "gb", "xgb")
@@ -33,9 +34,9 @@ CANDIDATE_PARAMS = {
     "svm_rbf": {"numFourierFeatures": 300, "gamma": "1/n_features", "regParam": 0.01,
                 "maxIter": 200, "calibration": "platt"},
     "rf": {"numTrees": 400, "maxDepth": 8, "featureSubsetStrategy": "sqrt", "seed": SEED},
-    "gb": {"maxIter": 400, "maxDepth": 3, "stepSize": 0.1, "seed": SEED},
+    "gb": {"maxIter": 400, "maxDepth": 3, "stepSize": 0.1, "maxRows": MAX_ROWS, "seed": SEED},
     "xgb": {"maxIter": 400, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.9,
-            "featureSubsetStrategy": "0.9", "seed": SEED},
+            "featureShare": 0.9, "maxRows": MAX_ROWS, "seed": SEED},
 }
 
 
@@ -114,13 +115,9 @@ def candidate_pipeline(name: str, n_features: int, seed: int = SEED,
         return Pipeline(stages=[RandomForestClassifier(
             featuresCol=features_col, numTrees=p["numTrees"], maxDepth=p["maxDepth"],
             featureSubsetStrategy=p["featureSubsetStrategy"], seed=seed)])
-    if name == "gb":
-        return Pipeline(stages=[GBTClassifier(
-            featuresCol=features_col, maxIter=p["maxIter"], maxDepth=p["maxDepth"],
-            stepSize=p["stepSize"], seed=seed)])
-    if name == "xgb":
-        return Pipeline(stages=[GBTClassifier(
-            featuresCol=features_col, maxIter=p["maxIter"], maxDepth=p["maxDepth"],
-            stepSize=p["stepSize"], subsamplingRate=p["subsamplingRate"],
-            featureSubsetStrategy=p["featureSubsetStrategy"], seed=seed)])
+    if name in ("gb", "xgb"):
+        return Pipeline(stages=[BoostedTrees(
+            featuresCol=features_col, rounds=p["maxIter"], depth=p["maxDepth"], rate=p["stepSize"],
+            rowShare=p.get("subsamplingRate", 1.0), featureShare=p.get("featureShare", 1.0), maxRows=p["maxRows"],
+            seed=seed)])
     raise ValueError(f"unknown candidate {name!r}")

@@ -66,14 +66,23 @@ def population_std(values: Sequence[float]) -> float:
 
 
 def cross_validate(train: DataFrame, fit: Callable[[str, DataFrame], PipelineModel],
-                   candidates: Sequence[str], n_folds: int, parallelism: int = 4) -> list[dict]:
+                   candidates: Sequence[str], n_folds: int, parallelism: int = 4,
+                   known: Callable[[str, int], dict | None] = lambda name, k: None,
+                   keep: Callable[[str, int, dict], object] = lambda name, k, result: None) -> list[dict]:
     """F1 of every candidate on every fold; ``train`` carries a ``fold`` column.
 
     Fits run concurrently from a thread pool; each fold's counts come back as
-    one aggregated row.
+    one aggregated row. ``keep`` gets every result as soon as it is there, and
+    fits whose result is ``known`` from an earlier call are skipped.
     """
     def one(task):
-        name, k = task
+        result = known(*task)
+        if result is None:
+            result = fitted(*task)
+            keep(*task, result)
+        return result
+
+    def fitted(name, k):
         model = fit(name, train.where(F.col("fold") != k))
         row = confusion(score(model, train.where(F.col("fold") == k))).first()
         return {"model": name, "fold": k, "tp": row["tp"], "fp": row["fp"], "fn": row["fn"],

@@ -1,7 +1,8 @@
 """Training job: features, split, cross-validation, refit, test metrics, importance, record.
 
 A training run works in a folder named by a fingerprint of its inputs and
-settings. The feature table is written there once and read back (which cuts
+settings. Every fold's score and every fitted candidate is saved there as soon
+as it is ready, so a second call goes on where a stopped one was. The feature table is written there once and read back (which cuts
 the lineage of every later fit), and finished results are reused by any job
 that needs the selected model, so scoring jobs never retrain.
 """
@@ -29,14 +30,14 @@ from hearthcast.operators.features import feature_columns
 from hearthcast.operators.timeseries import FILL_LIMIT_HOURS, MA_WINDOWS
 from hearthcast.functions.labels import ON_FROM, ON_UNTIL
 from hearthcast.plans.features import feature_table
-from hearthcast.session import add_pointer, find_pointer, shared_dir
+from hearthcast.session import add_pointer, find_pointer, path_exists, read_text, shared_dir, write_text
 from hearthcast.sources.tables import Landing
 
 INPUT_TABLES = ("sites", "sensor_catalog", "state_changes", "state_responses", "weather_responses")
 # Folder of pointers to finished runs.
 FINISHED = "finished"
-# Partitions of the training table.
-PARTITIONS = 8
+# Rows in a partition of the training table. Every step of a fit runs a task for each partition, so few are best.
+PARTITION_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class TrainingSettings:
     scoring: str = "f1"
     candidates: tuple[str, ...] = cand.CANDIDATES
     repeats: int = 5
-    partitions: int = PARTITIONS
+    partitions: int | None = None  # by default one for every PARTITION_ROWS rows
     parallelism: int = 8
     windows: tuple[int, ...] = tuple(MA_WINDOWS)
     fill_limit: int = FILL_LIMIT_HOURS
@@ -103,19 +104,21 @@ def _labelled(features: DataFrame) -> DataFrame:
 
 
 def materialized_features(spark: SparkSession, landing: Landing, root: str,
-                          partitions: int = PARTITIONS) -> DataFrame:
+                          partitions: int | None = None) -> DataFrame:
     """The feature table with its holdout split, written once under ``root`` and read back.
 
     Tree models draw their samples by partition. The rows are therefore dealt to
-    a fixed number of partitions by their key, in the order of their key.
+    partitions by their key, in the order of their key; how many depends on the
+    number of rows alone.
     """
     folder = find_pointer(spark, f"{root}/features")
     if folder is None:
         folder = f"{root}/features-{uuid.uuid4().hex[:12]}"
         holdout_split(feature_table(landing)).write.parquet(folder)
         add_pointer(spark, f"{root}/features", folder)
-    return (spark.read.parquet(folder).repartition(partitions, "site_id", "day")
-            .sortWithinPartitions("site_id", "day"))
+    data = spark.read.parquet(folder)
+    partitions = partitions or data.count() // PARTITION_ROWS + 1
+    return data.repartition(partitions, "site_id", "day").sortWithinPartitions("site_id", "day")
 
 
 def candidate_model(spark: SparkSession, landing: Landing, root: str, name: str,
@@ -158,10 +161,17 @@ def run_training(spark: SparkSession, landing: Landing, root: str,
     def fit(name, rows):
         return fit_candidate(name, rows, seed=settings.seed)
 
-    folds = ev.cross_validate(train, fit, list(settings.candidates), settings.n_folds,
-                              settings.parallelism)
+    def place(name, k):
+        return f"{root}/folds/{name}-{k}.json"
+
+    def known(name, k):
+        return json.loads(read_text(spark, place(name, k))) if path_exists(spark, place(name, k)) else None
+
+    # A stopped run goes on with the folds that are left.
+    folds = ev.cross_validate(train, fit, list(settings.candidates), settings.n_folds, settings.parallelism,
+                              known, lambda name, k, result: write_text(spark, place(name, k), json.dumps(result)))
     winner = next(r["model"] for r in folds if r["selected"])
-    model = fit(winner, train.drop("fold"))
+    model, _ = candidate_model(spark, landing, root, winner, settings)
     save_model(model, run)
 
     metrics = ev.confusion(ev.score(model, test)).first().asDict()

@@ -67,7 +67,7 @@ def test_planted_signal_save_and_reload(spark, scratch):
     df = _planted(spark)
     split = holdout_split(df)
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    for name in ("logreg", "svm_rbf", "rf"):
+    for name in ("logreg", "svm_rbf", "rf", "gb"):
         model = fit_candidate(name, train, n_features=6)
         before = ev.score(model, test)
         m = ev.confusion(before).first()

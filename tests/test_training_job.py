@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
+
 from hearthcast.models import evaluate
 from hearthcast.models.registry import load_model
+from hearthcast.plans import training
 from hearthcast.plans.records import record_frame
 from hearthcast.plans.training import FINISHED, N_FEATURES, TrainingSettings, materialized_features, run_training
 from hearthcast.session import find_pointer
@@ -25,3 +28,24 @@ def test_training_run_and_its_record(spark, data_root, scratch):
         "site_id", "day", "features", "double(freezing_on_tomorrow) as label")
     found = [evaluate.permutation_importance(model, rows.repartition(n), N_FEATURES, 1) for n in (1, 5)]
     assert found[0] == found[1]
+
+
+def test_stopped_training_goes_on_with_the_folds_that_are_left(spark, data_root, scratch, monkeypatch):
+    landing = Landing(spark, os.path.join(data_root, "sf0.001"))
+    settings = TrainingSettings(candidates=("logreg", "gb"), n_folds=2, repeats=1, parallelism=1)
+    fit, fitted = training.fit_candidate, []
+
+    def stops_at_third(name, rows, **kw):
+        if len(fitted) == 3:
+            raise RuntimeError("stopped for the test")
+        fitted.append(name)
+        return fit(name, rows, **kw)
+
+    monkeypatch.setattr(training, "fit_candidate", stops_at_third)
+    with pytest.raises(RuntimeError):
+        run_training(spark, landing, scratch, settings)
+    monkeypatch.setattr(training, "fit_candidate", lambda name, rows, **kw: fitted.append(name) or fit(name, rows, **kw))
+    run = run_training(spark, landing, scratch, settings)
+    scores = spark.read.parquet(f"{run}/fold_scores").collect()
+    assert len(scores) == 4 and fitted[:4] == ["logreg", "logreg", "gb", "gb"]
+    assert fitted[4:] == [next(r["model"] for r in scores if r["selected"])]
