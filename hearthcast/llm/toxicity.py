@@ -112,7 +112,7 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[int]:
              *(pa.array([c[t] for t in found], pa.int64()) for c in counts)], ["term", "clean", "toxic"])
 
     n = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    if not n.get(1):
+    if not n.get(1) or not n.get(0):
         return []
     share = n[1] / sum(n.values())
     both = F.col("clean") + F.col("toxic")
