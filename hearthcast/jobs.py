@@ -355,6 +355,26 @@ def history_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.da
     return hplan.sync(ctx)
 
 
+def history_migration(spark: SparkSession, tables_dir: str, files_dir: str,
+                      first: dt.date = dt.date(2025, 3, 25), last: dt.date = dt.date(2025, 4, 13),
+                      store_dir: str | None = None) -> DataFrame:
+    """Move an installation over: import its history files, then add what the missed nightly runs would have.
+
+    ``files_dir`` holds the CSV files, ``first`` and ``last`` are the missed run
+    dates. Returns every row of the store. Repeating it on the same
+    ``store_dir`` adds nothing.
+    """
+    from hearthcast.plans.history import catch_up
+    from hearthcast.session import new_run_dir
+    from hearthcast.sources.history_files import import_history
+    from hearthcast.sources.history_store import STORE_COLUMNS, HistoryStore
+    lt, run_dir = _landing(spark, tables_dir), new_run_dir(spark, "history-migration")
+    store = HistoryStore(spark, store_dir or f"{run_dir}/store")
+    import_history(store, files_dir, ingest.site_zones(lt.sites), f"{run_dir}/rejects")
+    catch_up(lt, store, first, last)
+    return store.read().select(*STORE_COLUMNS)
+
+
 # ---------------------------------------------------------------- ordering and coverage
 
 def day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -578,6 +598,20 @@ def daily_prediction(spark: SparkSession, tables_dir: str, run_date: dt.date = R
     return _daily(spark, tables_dir, run_date, store_dir)[0]
 
 
+def prediction_backfill(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2025, 3, 25),
+                        last: dt.date = RUN_DATE, store_dir: str | None = None) -> DataFrame:
+    """Predictions for every site and run date on which no run published one.
+
+    With the same ``store_dir``, a second run over the same dates adds none.
+    """
+    from hearthcast.models.registry import load_model
+    from hearthcast.plans.backfill import PredictionStore, backfill_predictions
+    from hearthcast.session import new_run_dir
+    model, _ = load_model(spark, _trained(spark, tables_dir))
+    store = PredictionStore(spark, store_dir or new_run_dir(spark, "prediction-backfill"))
+    return backfill_predictions(spark, _landing(spark, tables_dir), model, store, first, last)
+
+
 def prediction_commands(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The two hub commands per site prediction, as written to the outbox."""
     from hearthcast.plans.prediction import COMMAND_SCHEMA

@@ -180,8 +180,8 @@ def entity_range_filter(states: DataFrame, catalog: DataFrame, start: dt.date, e
     lo = dt.datetime.combine(start, dt.time(0), dt.timezone.utc)
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(0), dt.timezone.utc)
     ts = parse_instant("last_changed")
-    return (states.join(chosen.dropDuplicates(["site_id", "entity_id"]),
-                        ["site_id", "entity_id"], "left_semi")
+    # The chosen entities stay as they are: grouped, they would keep a hot sensor's rows in one task.
+    return (states.join(chosen, ["site_id", "entity_id"], "left_semi")
             .where((ts >= F.lit(lo)) & (ts < F.lit(hi))))
 
 
