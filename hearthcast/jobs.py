@@ -518,6 +518,18 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/fold_scores")
 
 
+# Groups of features by the beginning of their names.
+FEATURE_GROUPS = ["external_temp", "internal_temp", "forecast_temp", "external_humid", "internal_humid", "forecast_humid",
+                  "external_sunshine", "forecast_sunshine", "computed_temp_diff_int_ext", "computed_humid_diff_int_ext"]
+
+
+def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each group of features is worth to the logistic regression, to decide which to leave out."""
+    from hearthcast.plans.training import TrainingSettings, ablation, training_root
+    lt = _landing(spark, tables_dir)
+    return ablation(spark, lt, training_root(spark, tables_dir, TrainingSettings()), FEATURE_GROUPS)
+
+
 def model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, compare and select the classifier; one row per candidate."""
     run = _trained(spark, tables_dir)

@@ -153,11 +153,17 @@ def permutation_importance(model: PipelineModel, test: DataFrame, n_features: in
 
 
 def native_importance(model: PipelineModel, n_features: int) -> list[float] | None:
-    """The last stage's impurity importance normalised to sum 1, or None for non-tree models."""
+    """The last stage's impurity importance normalised to sum 1, or None for non-tree models.
+
+    Features that the model leaves out have none.
+    """
     last = model.stages[-1]
     if not hasattr(last, "featureImportances"):
         return None
-    values = last.featureImportances.toArray().tolist()
-    values = (values + [0.0] * n_features)[:n_features]
+    first = model.stages[0]
+    kept = first.getOrDefault("positions") if first.hasParam("positions") else []
+    values = [0.0] * n_features
+    for place, value in zip(kept or range(n_features), last.featureImportances.toArray().tolist()):
+        values[place] = value
     total = sum(values)
     return [v / total for v in values] if total > 0 else values

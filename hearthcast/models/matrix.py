@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +16,7 @@ VECTOR_COL = "features_vec"
 
 
 class ArrayImputer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Fills nulls of an array column position by position and emits a vector.
+    """Fills nulls of an array column position by position and emits a vector, of some positions only if wanted.
 
     The fill values are fitted on training rows (see ``fit_fill_values``) and
     saved with the model, so scoring new rows fills them the same way.
@@ -25,11 +27,14 @@ class ArrayImputer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
     asVector = Param(Params._dummy(), "asVector", "emit an ML vector instead of an array",
                      typeConverter=TypeConverters.toBoolean)
 
+    positions = Param(Params._dummy(), "positions", "array positions to keep, from 0; all if empty",
+                      typeConverter=TypeConverters.toListInt)
+
     @keyword_only
     def __init__(self, inputCol: str = "features", outputCol: str = VECTOR_COL,
-                 fillValues: list[float] | None = None, asVector: bool = True):
+                 fillValues: list[float] | None = None, asVector: bool = True, positions: list[int] | None = None):
         super().__init__()
-        self._setDefault(inputCol="features", outputCol=VECTOR_COL, fillValues=[], asVector=True)
+        self._setDefault(inputCol="features", outputCol=VECTOR_COL, fillValues=[], asVector=True, positions=[])
         self._set(**self._input_kwargs)
 
     def filled(self, column: str | None = None):
@@ -39,11 +44,22 @@ class ArrayImputer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = self.filled()
+        kept = self.getOrDefault(self.positions)
+        if kept:
+            out = F.transform(F.lit(kept), lambda i: F.get(out, i))
         if self.getOrDefault(self.asVector):
             out = array_to_vector(out)
         return dataset.withColumn(self.getOutputCol(), out)
 
 
+def kept_positions(names: Sequence[str], excluded: Sequence[str]) -> list[int]:
+    """Positions of the names that no excluded name equals or begins, up to an underscore."""
+    kept = [i for i, name in enumerate(names) if not any(f"{name}_".startswith(f"{e}_") for e in excluded)]
+    if not kept:
+        raise ValueError("no feature is left")
+    return kept
+
+
 def fit_fill_values(train: DataFrame, n_features: int, column: str = "features") -> list[float]:
     """Per-position training means; 0.0 for a position null in every training row.
 

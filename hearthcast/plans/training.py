@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from hearthcast import __version__
 from hearthcast.models import candidates as cand
 from hearthcast.models import evaluate as ev
-from hearthcast.models.matrix import ArrayImputer, fit_fill_values
+from hearthcast.models.matrix import ArrayImputer, fit_fill_values, kept_positions
 from hearthcast.models.registry import load_model, save_model, save_record
 from hearthcast.models.splits import N_FOLDS, SEED, TEST_FRACTION, holdout_split, with_folds
 from hearthcast.operators.features import feature_columns
@@ -36,6 +37,8 @@ from hearthcast.sources.tables import Landing
 INPUT_TABLES = ("sites", "sensor_catalog", "state_changes", "state_responses", "weather_responses")
 # Folder of pointers to finished runs.
 FINISHED = "finished"
+# Name of the trial that leaves no feature out.
+NO_GROUP = "none"
 # Rows in a partition of the training table. Every step of a fit runs a task for each partition, so few are best.
 PARTITION_ROWS = 50_000
 
@@ -54,6 +57,7 @@ class TrainingSettings:
     fill_limit: int = FILL_LIMIT_HOURS
     label_on_until: str = ON_UNTIL.isoformat()
     label_on_from: str = ON_FROM.isoformat()
+    exclude: tuple[str, ...] = ()  # features, or beginnings of their names, that models leave out
     params: dict = field(default_factory=lambda: {k: dict(v) for k, v in cand.CANDIDATE_PARAMS.items()})
 
     def config(self) -> dict:
@@ -61,6 +65,7 @@ class TrainingSettings:
         c.pop("parallelism")
         c["candidates"] = list(self.candidates)
         c["windows"] = list(self.windows)
+        c["exclude"] = list(self.exclude)
         return c
 
 
@@ -68,10 +73,15 @@ N_FEATURES = len(feature_columns())
 
 
 def fit_candidate(name: str, train: DataFrame, n_features: int = N_FEATURES, seed: int = SEED,
-                  overrides: dict | None = None) -> PipelineModel:
-    """Fill values from ``train``, then the candidate's stages fitted on the filled rows."""
-    imputer = ArrayImputer(inputCol="features", fillValues=fit_fill_values(train, n_features))
-    pipeline = cand.candidate_pipeline(name, n_features, seed, overrides=overrides)
+                  overrides: dict | None = None, exclude: Sequence[str] = ()) -> PipelineModel:
+    """Fill values from ``train``, then the candidate's stages fitted on the filled rows.
+
+    ``exclude`` names features, or beginnings of them, that the model leaves out.
+    """
+    kept = kept_positions(feature_columns(), exclude) if exclude else list(range(n_features))
+    imputer = ArrayImputer(inputCol="features", fillValues=fit_fill_values(train, n_features),
+                           positions=kept if len(kept) < n_features else [])
+    pipeline = cand.candidate_pipeline(name, len(kept), seed, overrides=overrides)
     fitted = pipeline.fit(imputer.transform(train))
     return PipelineModel(stages=[imputer, *fitted.stages])
 
@@ -130,7 +140,8 @@ def candidate_model(spark: SparkSession, landing: Landing, root: str, name: str,
         model, _ = load_model(spark, folder)
     else:
         folder = f"{root}/models/{name}-{uuid.uuid4().hex[:12]}"
-        model = fit_candidate(name, data.where(F.col("split") == "train"), seed=settings.seed)
+        model = fit_candidate(name, data.where(F.col("split") == "train"), seed=settings.seed,
+                              exclude=settings.exclude)
         save_model(model, folder)
         add_pointer(spark, f"{root}/candidates/{name}", folder)
     return model, data.where(F.col("split") == "test")
@@ -147,6 +158,38 @@ IMPORTANCE_SCHEMA = T.StructType([
 ])
 
 
+def _saved_folds(spark: SparkSession, folder: str, train: DataFrame, fit: Callable[[str, DataFrame], PipelineModel],
+                 names: Sequence[str], settings: TrainingSettings) -> list[dict]:
+    """Cross-validate; results are saved in ``folder``, so a stopped run goes on with the folds that are left."""
+    def place(name, k):
+        return f"{folder}/{name}-{k}.json"
+
+    def known(name, k):
+        return json.loads(read_text(spark, place(name, k))) if path_exists(spark, place(name, k)) else None
+
+    def keep(name, k, result):
+        write_text(spark, place(name, k), json.dumps(result))
+
+    return ev.cross_validate(train, fit, list(names), settings.n_folds, settings.parallelism, known, keep)
+
+
+def ablation(spark: SparkSession, landing: Landing, root: str, groups: Sequence[str], name: str = "logreg",
+             settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """What each group of features is worth to a candidate: its fold scores with and without the group."""
+    data = _labelled(materialized_features(spark, landing, root, settings.partitions))
+    train = with_folds(data.where(F.col("split") == "train"), settings.n_folds, settings.seed).cache()
+
+    def fit(group, rows):
+        return fit_candidate(name, rows, seed=settings.seed, exclude=[] if group == NO_GROUP else [group])
+
+    folds = _saved_folds(spark, f"{root}/ablation-{name}", train, fit, [NO_GROUP, *groups], settings)
+    train.unpersist()
+    scores = {r["model"]: (r["mean_f1"], r["std_f1"]) for r in folds}
+    rows = [(group, len(kept_positions(feature_columns(), [group])), *scores[group], scores[NO_GROUP][0] - scores[group][0])
+            for group in scores]
+    return spark.createDataFrame(rows, "excluded string, n_features int, mean_f1 double, std_f1 double, f1_loss double")
+
+
 def run_training(spark: SparkSession, landing: Landing, root: str,
                  settings: TrainingSettings = TrainingSettings()) -> str:
     """Train, compare and select; write model, record, fold scores and importances.
@@ -159,17 +202,9 @@ def run_training(spark: SparkSession, landing: Landing, root: str,
     test = data.where(F.col("split") == "test").cache()
 
     def fit(name, rows):
-        return fit_candidate(name, rows, seed=settings.seed)
-
-    def place(name, k):
-        return f"{root}/folds/{name}-{k}.json"
-
-    def known(name, k):
-        return json.loads(read_text(spark, place(name, k))) if path_exists(spark, place(name, k)) else None
+        return fit_candidate(name, rows, seed=settings.seed, exclude=settings.exclude)
 
-    # A stopped run goes on with the folds that are left.
-    folds = ev.cross_validate(train, fit, list(settings.candidates), settings.n_folds, settings.parallelism,
-                              known, lambda name, k, result: write_text(spark, place(name, k), json.dumps(result)))
+    folds = _saved_folds(spark, f"{root}/folds", train, fit, settings.candidates, settings)
     winner = next(r["model"] for r in folds if r["selected"])
     model, _ = candidate_model(spark, landing, root, winner, settings)
     save_model(model, run)
@@ -201,7 +236,7 @@ def run_training(spark: SparkSession, landing: Landing, root: str,
         "test_counts": {k: metrics[k] for k in ("n", "tp", "fp", "tn", "fn")},
         "train_rows": shape.get("train", 0),
         "test_rows": shape.get("test", 0),
-        "n_features": N_FEATURES,
+        "n_features": len(kept_positions(names, settings.exclude)),
         "feature_names": names,
         "cv_results": cv,
         "permutation": {names[j]: perm[j][1] for j in range(N_FEATURES)},

@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthcast.models import evaluate
+from hearthcast.models.matrix import kept_positions
 from hearthcast.models.registry import load_model
+from hearthcast.operators.features import feature_columns
 from hearthcast.plans import training
 from hearthcast.plans.records import record_frame
 from hearthcast.plans.training import FINISHED, N_FEATURES, TrainingSettings, materialized_features, run_training
@@ -49,3 +52,18 @@ def test_stopped_training_goes_on_with_the_folds_that_are_left(spark, data_root,
     scores = spark.read.parquet(f"{run}/fold_scores").collect()
     assert len(scores) == 4 and fitted[:4] == ["logreg", "logreg", "gb", "gb"]
     assert fitted[4:] == [next(r["model"] for r in scores if r["selected"])]
+
+
+def test_excluded_features_change_nothing(spark):
+    names = feature_columns()
+    assert [len(kept_positions(names, [e])) for e in ("none", "internal_temp", "forecast_temp")] == [109, 93, 106]
+    rows = [(i, [float((i * (j + 3)) % 7) for j in range(N_FEATURES)], float(i % 2)) for i in range(20)]  # made up
+    data = spark.createDataFrame(rows, "site_id long, features array<double>, label double")
+    hidden = names.index("internal_temp_max_MA3")
+    changed = data.withColumn("features", F.transform("features", lambda x, i: F.when(i == hidden, -99.0).otherwise(x)))
+    for name in ("logreg", "gb"):
+        model = training.fit_candidate(name, data, overrides={"maxIter": 20}, exclude=["internal_temp", "unknown"])
+        found = [[r["p_positive"] for r in evaluate.score(model, rows).orderBy("site_id").collect()] for rows in (data, changed)]
+        assert found[0] == found[1] and len(set(found[0])) > 1
+    shares = evaluate.native_importance(model, N_FEATURES)
+    assert len(shares) == N_FEATURES and shares[hidden] == 0 and abs(sum(shares) - 1) < 1e-9
