@@ -530,6 +530,17 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ablation(spark, lt, training_root(spark, tables_dir, TrainingSettings()), FEATURE_GROUPS)
 
 
+def site_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's own classifier, saved under a fresh run folder, compared with one shared by all sites."""
+    from hearthcast.plans import site_models as own
+    from hearthcast.session import new_run_dir
+    _, _, data = _features_and_root(spark, tables_dir)
+    rows = data.withColumn("label", F.col("freezing_on_tomorrow").cast("double"))
+    folder = new_run_dir(spark, "site-models") + "/models"
+    own.site_models(rows).write.parquet(folder)
+    return own.compare(spark.read.parquet(folder), own.shared_hits(rows))
+
+
 def model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, compare and select the classifier; one row per candidate."""
     run = _trained(spark, tables_dir)
