@@ -12,6 +12,9 @@ and the group is named by that hash. Groups whose run occurs only once hold no
 repeats and are left out; equal pieces are counted and enter their group once.
 A task packs its groups into blocks of bounded size and sorts all suffixes of a
 block by their first ``window`` bytes, doubling the sorted length step by step.
+A run that very many texts hold in different surroundings would make one huge
+group: its pieces are cut finer and grouped by the bytes that all windows of a
+cut share, down to single windows, which are counted like other equal pieces.
 Suffixes that share these bytes are neighbours. The smallest place among them is
 the earlier match that the longest-previous-factor array gives for the others.
 
@@ -39,6 +42,8 @@ RUN_BYTES = 64
 PIECE_WINDOWS = 1024
 # Bytes whose suffixes are sorted at once. Only a single larger group makes a larger block.
 BLOCK_BYTES = 1 << 20
+# Bytes of distinct pieces above which a group is cut finer.
+GROUP_BYTES = 1 << 22
 
 
 def _symbols(text: bytes) -> np.ndarray:
@@ -94,6 +99,58 @@ PIECE = pa.schema([("t1", pa.int64()), ("t2", pa.int64()), ("id", pa.int64()), (
                    ("size", pa.int32()), ("run", pa.int64()), ("again", pa.bool_()), ("name", pa.binary()), ("piece", pa.binary())])
 
 
+def _cuts(window: int, run: int, width: int):
+    """Pieces cut where the distance from a window's start to the first place of its run passes a multiple of ``width``.
+
+    Equal windows have equal distances, so they lie in cuts of one kind. All windows of a cut
+    hold the same middle bytes; these name its group.
+    """
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, seen = [], set()
+            for t1, t2, doc_id, first, size, text in zip(*[batch[c].to_pylist() for c in
+                                                           ("t1", "t2", "id", "start", "size", "piece")]):
+                symbols = _symbols(text)
+                smallest = smallest_runs(symbols[:window], window, run)[0]
+                places = np.flatnonzero(smallest_runs(symbols, run, run) == smallest)
+                starts = np.arange(size)
+                place = places[np.searchsorted(places, starts)]
+                middle = place - (place - starts) // width * width
+                edges = np.flatnonzero(np.append(True, middle[1:] != middle[:-1])).tolist()
+                for start, end in zip(edges, [*edges[1:], size]):
+                    shared = text[middle[start]:middle[start] + window - width + 1]
+                    group = int.from_bytes(xxh3_128_digest(shared)[:8], "little", signed=True)
+                    piece = text[start:end + window - 1]
+                    name = xxh3_128_digest(piece)
+                    rows.append((t1, t2, doc_id, first + start, end - start, group, False, name,
+                                 None if name in seen else piece))
+                    seen.add(name)
+            columns = list(zip(*rows)) or [[]] * len(PIECE.names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PIECE.types)], schema=PIECE)
+    return of_task
+
+
+def _without_crowds(pieces: DataFrame, window: int, run: int, width: int, group_bytes: int) -> DataFrame:
+    """``pieces`` with those of groups of more than ``group_bytes`` cut finer."""
+    total = F.sum(F.col("size") + F.lit(window - 1))
+
+    def beyond(rows: DataFrame) -> DataFrame:
+        return stored(rows.groupBy("run").agg(total.alias("n")).where(F.col("n") > group_bytes).select("run"),
+                      "repeated-bytes-crowds")
+
+    crowded = beyond(pieces)  # copies included, which is cheap to count and never too little
+    if not crowded.isEmpty():
+        crowded = beyond(pieces.join(crowded, "run", "left_semi").select("run", "name", "size").distinct())
+    if crowded.isEmpty():
+        return pieces
+    members = pieces.join(crowded, "run", "left_semi")
+    texts = stored(members.where("piece is not null").groupBy("name").agg(F.first("piece").alias("piece")),
+                   "repeated-bytes-crowds", compression="zstd")
+    cut = members.drop("piece").join(texts, "name").mapInArrow(_cuts(window, run, width), pieces.schema)
+    return pieces.join(crowded, "run", "left_anti").unionByName(
+        stored(cut, "repeated-bytes-pieces", compression="zstd")).select(*pieces.columns)
+
+
 def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
     """The rank of every suffix by its first ``length`` bytes; ``length`` is 8 at least.
 
@@ -180,7 +237,7 @@ def _blocks(window: int, keep_first: bool):
 
 
 def repeated_windows(texts: DataFrame, window: int = WINDOW_BYTES, run: int = RUN_BYTES,
-                     keep_first: bool = False) -> DataFrame:
+                     keep_first: bool = False, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Distinct texts with repeats: ``t1``, ``t2``, ``n_copies``, ``first_id`` and the repeated windows' ``ranges``.
 
     ``texts`` has ``id``, ``text`` and the text's two hashes ``t1`` and ``t2``.
@@ -199,6 +256,8 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_BYTES, run: int = RU
         _pieces(window, run), "t1 long, t2 long, id long, start long, size int, run long, again boolean, name binary, "
                               "piece binary"),
         "repeated-bytes-pieces", compression="zstd")
+    for width in (window // 12 + 1, 1):
+        pieces = _without_crowds(pieces, window, run, width, group_bytes)
 
     place = F.struct("id", "start")
     groups = (pieces.groupBy("run", "name", "size").agg(
@@ -222,7 +281,8 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_BYTES, run: int = RU
 
 
 def without_repeated_bytes(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_col: str = "text",
-                           window: int = WINDOW_BYTES, run: int = RUN_BYTES, keep_first: bool = False) -> DataFrame:
+                           window: int = WINDOW_BYTES, run: int = RUN_BYTES, keep_first: bool = False,
+                           group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Every document without its repeated bytes.
 
     Returns ``doc`` (a struct of the columns ``carry``), ``n_bytes``,
@@ -232,7 +292,7 @@ def without_repeated_bytes(docs: DataFrame, carry: list[str], id_col: str = "doc
     text = F.col(text_col).cast("binary")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), F.col(id_col).cast("long").alias("id"),
                        text.alias("text"), F.xxhash64(text).alias("t1"), F.xxhash64(F.lit(1), text).alias("t2"))
-    found = stored(repeated_windows(rows.drop("doc"), window, run, keep_first), "repeated-bytes")
+    found = stored(repeated_windows(rows.drop("doc"), window, run, keep_first, group_bytes), "repeated-bytes")
     is_copy = F.col("n_copies") > 1
     if keep_first:
         is_copy = is_copy & ~F.col("id").eqNullSafe(F.col("first_id"))

@@ -30,8 +30,10 @@ def by_hand(rows, window, keep_first):
     return sorted(found)
 
 
-@pytest.mark.parametrize("window, run, keep_first", [(200, 64, False), (40, 9, False), (40, 16, True)])
-def test_removal_equals_counting_every_window(spark, texts, window, run, keep_first):
+@pytest.mark.parametrize("window, run, keep_first, group_bytes", [
+    (200, 64, False, 1 << 22), (40, 9, False, 1 << 22), (40, 16, True, 1 << 22),
+    (200, 64, False, 1000), (40, 16, True, 1)])  # small groups are cut finer too
+def test_removal_equals_counting_every_window(spark, texts, window, run, keep_first, group_bytes):
     rng = random.Random(5)
     passage = sentence(rng, 90)
     # Made-up texts: shared passages in different surroundings, one text that repeats itself, and short periods.
@@ -41,7 +43,8 @@ def test_removal_equals_counting_every_window(spark, texts, window, run, keep_fi
     if not keep_first:
         rows += [rows[8], (None, texts[8]), (None, "alone")]
     docs = spark.createDataFrame([(i, t, "x", 1, 2, 3) for i, t in rows], SCHEMA).repartition(3)
-    found = without_repeated_bytes(docs, ["doc_id", "size"], window=window, run=run, keep_first=keep_first).collect()
+    found = without_repeated_bytes(docs, ["doc_id", "size"], window=window, run=run, keep_first=keep_first,
+                                   group_bytes=group_bytes).collect()
     assert sorted((str(r["doc"]["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
                   for r in found) == by_hand(rows, window, keep_first)
 
