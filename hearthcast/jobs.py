@@ -682,12 +682,13 @@ def readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_upsert(spark: SparkSession, tables_dir: str,
                    cutoff: dt.datetime = dt.datetime(2025, 4, 7, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Refresh a feature table stored at the cut-off with everything landed after it."""
-    from hearthcast.plans.refresh import FeatureStore, landed_until, refresh_features
+    from hearthcast.plans.refresh import FeatureStore, landed_until
     from hearthcast.session import new_run_dir
     lt = _landing(spark, tables_dir)
     store = FeatureStore(spark, new_run_dir(spark, "features") + "/table")
-    store.publish(plan.feature_table(landed_until(lt, cutoff)))
-    return refresh_features(store, lt, cutoff)
+    store.create(landed_until(lt, cutoff))
+    store.refresh(lt, cutoff)
+    return store.read()
 
 
 # ---------------------------------------------------------------- rejected responses

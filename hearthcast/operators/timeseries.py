@@ -83,12 +83,17 @@ def bounded_ffill(grid: DataFrame, limit: int = FILL_LIMIT_HOURS,
 
 def resample_hourly(readings: DataFrame, data_cols: Sequence[str] = INDOOR_COLS,
                     limit: int = FILL_LIMIT_HOURS) -> DataFrame:
-    """Irregular readings to a gap-filled hourly series: mean, grid, bounded fill.
+    """Irregular readings to a gap-filled hourly series: mean, grid, bounded fill."""
+    return fill_hourly(hourly_mean(readings, data_cols), limit)
+
+
+def fill_hourly(means: DataFrame, limit: int = FILL_LIMIT_HOURS) -> DataFrame:
+    """Hourly means to a gap-filled series.
 
     The grid and the fill are one step: each observed hour is expanded up to
     the next observed hour, keeping its mean for ``limit`` hours.
     """
-    hourly = hourly_mean(readings, data_cols).select("site_id", "data_col", "hour", "value")
+    hourly = means.select("site_id", "data_col", "hour", "value")
     return _expand_gaps(hourly, ("site_id", "data_col"), "hour", ["value"], [], limit, MICROS_PER_HOUR)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.labels import ON_FROM, ON_UNTIL
 from hearthcast.operators import features as feat
 from hearthcast.operators.ingest import export_readings, site_readings, site_zones
-from hearthcast.operators.timeseries import FILL_LIMIT_HOURS, INDOOR_COLS, MA_WINDOWS, resample_hourly
+from hearthcast.operators.timeseries import FILL_LIMIT_HOURS, INDOOR_COLS, MA_WINDOWS, fill_hourly, hourly_mean, resample_hourly
 from hearthcast.operators.weather import next_day_weather, weather_hours
 from hearthcast.sources.tables import Landing
 
@@ -38,12 +38,17 @@ def indoor_series(readings: DataFrame, fill_limit: int = FILL_LIMIT_HOURS) -> tu
 
 
 def indoor_hours(readings: DataFrame, fill_limit: int = FILL_LIMIT_HOURS) -> DataFrame:
-    """Gap-filled indoor temperature and humidity as one row per site and hour.
+    """Gap-filled indoor temperature and humidity as one row per site and hour."""
+    return filled_hours(hourly_mean(readings, INDOOR_COLS), fill_limit)
 
-    One resample of both sensors, pivoted by a grouped aggregate; each sensor
+
+def filled_hours(means: DataFrame, fill_limit: int = FILL_LIMIT_HOURS) -> DataFrame:
+    """Hourly means of the indoor sensors, gap-filled, as one row per site and hour.
+
+    One fill of both sensors, pivoted by a grouped aggregate; each sensor
     has at most one row per hour, so the pivot keeps every value.
     """
-    hourly = resample_hourly(readings, INDOOR_COLS, fill_limit)
+    hourly = fill_hourly(means, fill_limit)
     return (hourly.groupBy("site_id", F.col("hour").alias("ts"))
             .agg(F.max(F.when(F.col("data_col") == "temp_int", F.col("value"))).alias("temp_int"),
                  F.max(F.when(F.col("data_col") == "humid_int", F.col("value"))).alias("humid_int")))
@@ -120,6 +125,17 @@ def feature_table_from(readings: DataFrame, hours: DataFrame, sites: DataFrame,
     return feat.pack_features(wide_features(inputs, settings), settings.windows)
 
 
+def features_from_hours(means: DataFrame, weather: DataFrame, sites: DataFrame,
+                        settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    """Hourly means of indoor readings and weather hours to one labelled feature row per site and kept day."""
+    zones = site_zones(sites)
+    weather = weather.repartition("site_id")
+    joined = feat.joined_hours_from_indoor(observed_weather(weather), filled_hours(means, settings.fill_limit),
+                                           next_day_weather(weather, zones))
+    return feat.pack_features(feat.daily_features_wide(joined, zones, settings.on_until, settings.on_from,
+                                                       settings.windows, settings.lead_days), settings.windows)
+
+
 def feature_table(landing: Landing, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """The flagship table: site_id, day, freezing_on_tomorrow, features[109]."""
     return feat.pack_features(wide_features(site_inputs(landing, settings), settings),
