@@ -659,24 +659,28 @@ def status_text(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DA
 
 # ---------------------------------------------------------------- streams and refresh
 
-def readings_merge_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream landed state rows into a readings table merged by row identity."""
+def readings_merge_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream landed state rows into a readings table merged by row identity.
+
+    A later call with the same ``work_dir`` goes on where the last one stopped
+    and reads only files landed since; without it, a new table is made.
+    """
     from hearthcast.session import new_run_dir
     from hearthcast.streaming.readings import readings_view, run_merge_stream
     lt = _landing(spark, tables_dir)
-    work = new_run_dir(spark, "readings-merge")
+    work = work_dir or new_run_dir(spark, "readings-merge")
     run_merge_stream(spark, lt.path("state_changes"), lt.sensor_catalog, lt.sites,
                      f"{work}/readings", f"{work}/checkpoint")
     return readings_view(spark, f"{work}/readings")
 
 
-def readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Indoor hourly means maintained as state rows land."""
+def readings_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Indoor hourly means maintained as state rows land; ``work_dir`` as in ``readings_merge_stream``."""
     from hearthcast.session import new_run_dir
     from hearthcast.streaming.readings import run_hourly_stream
     lt = _landing(spark, tables_dir)
     return run_hourly_stream(spark, lt.path("state_changes"), lt.sensor_catalog, lt.sites,
-                             new_run_dir(spark, "readings-hourly"))
+                             work_dir or new_run_dir(spark, "readings-hourly"))
 
 
 def feature_upsert(spark: SparkSession, tables_dir: str,

@@ -11,11 +11,13 @@ and counts once a commit marker ``_commits/<batch>_<attempt>`` exists; the
 marker is created only after the write succeeded. A batch replayed after a
 failure carries the same rows (the stream's checkpoint guarantees it), so a
 committed batch is skipped and an uncommitted attempt is simply ignored. The
-checkpoint makes a restart resume where it stopped.
+checkpoint makes a restart resume where it stopped. ``merge_files`` gathers the
+small files of many batches in few large ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +28,11 @@ from hearthcast.functions.states import decode_state
 from hearthcast.functions.times import local_day, local_hour_start, parse_instant, site_zone
 from hearthcast.operators.ingest import STATE_IDENTITY, input_sensors, site_zones
 from hearthcast.schemas import STATE_CHANGES
-import uuid
-
 from hearthcast.session import list_names, path_exists, write_text
 
+# Landed files that one batch takes at most, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 READINGS_TABLE_SCHEMA = T.StructType([
     T.StructField("site_id", T.LongType()),
     T.StructField("data_col", T.StringType()),
@@ -61,11 +64,9 @@ def stream_source_path(path: str) -> str:
     return trimmed
 
 
-def read_state_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_state_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Landed state rows as a stream with the declared schema; oldest files first."""
-    reader = spark.readStream.schema(STATE_CHANGES)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(STATE_CHANGES).option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(stream_source_path(path))
 
 
@@ -98,13 +99,40 @@ def committed_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
     return out
 
 
+def _merged_files(spark: SparkSession, table_path: str) -> tuple[int, str | None]:
+    """The last batch whose rows were gathered in large files, and their folder; (-1, None) without any."""
+    found = [(int(name.partition("_")[0]), name) for name in list_names(spark, f"{table_path}/_merges")]
+    last, name = max(found, default=(-1, None))
+    return last, name and f"{table_path}/merged/{name}"
+
+
 def _committed_rows(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    commits = committed_batches(spark, table_path)
+    last, merged = _merged_files(spark, table_path)
+    commits = [(b, a) for b, a in sorted(committed_batches(spark, table_path).items()) if b > last]
+    rows = spark.read.schema(schema).parquet(merged) if merged else spark.createDataFrame([], schema)
     if not commits or not path_exists(spark, f"{table_path}/data"):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(f"{table_path}/data")
-    keys = spark.createDataFrame(sorted(commits.items()), "batch_id long, attempt string")
-    return rows.join(keys, ["batch_id", "attempt"], "left_semi").select(*schema.names)
+        return rows
+    newer = spark.read.schema(schema).parquet(f"{table_path}/data").where(F.col("batch_id") > F.lit(last))
+    keys = spark.createDataFrame(commits, "batch_id long, attempt string")
+    newer = newer.join(keys, ["batch_id", "attempt"], "left_semi").select(*schema.names)
+    return rows.select(*schema.names).unionByName(newer) if merged else newer
+
+
+def merge_files(spark: SparkSession, table_path: str, schema: T.StructType) -> None:
+    """Gather the rows of all committed batches in few large files, from which readers then take them.
+
+    Run it between two runs of the stream. It counts once its marker is written;
+    the small files are left for the table's owner to remove.
+    """
+    commits = committed_batches(spark, table_path)
+    last, _ = _merged_files(spark, table_path)
+    if not commits or max(commits) <= last:
+        return
+    name = f"{max(commits)}_{uuid.uuid4().hex}"
+    rows = _committed_rows(spark, table_path, schema)
+    by_day = ["day"] if "day" in schema.names else []
+    rows.hint("rebalance", *by_day).write.partitionBy(*by_day).parquet(f"{table_path}/merged/{name}")
+    write_text(spark, f"{table_path}/_merges/{name}", "")
 
 
 def _commit(spark: SparkSession, table_path: str, batch_id: int, attempt: str) -> None:
@@ -150,7 +178,7 @@ def merge_batch_writer(spark: SparkSession, catalog: DataFrame, sites: DataFrame
 
 
 def run_merge_stream(spark: SparkSession, source_path: str, catalog: DataFrame, sites: DataFrame,
-                     table_path: str, checkpoint_path: str, files_per_trigger: int | None = None,
+                     table_path: str, checkpoint_path: str, files_per_trigger: int = FILES_PER_BATCH,
                      on_new: Callable[[DataFrame, int], None] | None = None) -> None:
     """Consume everything landed so far (available-now trigger) and stop."""
     stream = read_state_stream(spark, source_path, files_per_trigger)
@@ -199,7 +227,7 @@ def hourly_view(spark: SparkSession, hourly_path: str) -> DataFrame:
 
 
 def run_hourly_stream(spark: SparkSession, source_path: str, catalog: DataFrame, sites: DataFrame,
-                      work_path: str, files_per_trigger: int | None = None) -> DataFrame:
+                      work_path: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Maintain indoor hourly means as state rows land; returns the current hourly table."""
     run_merge_stream(spark, source_path, catalog.where(F.col("data_col").isin(list(INDOOR))), sites,
                      f"{work_path}/readings", f"{work_path}/checkpoint", files_per_trigger,

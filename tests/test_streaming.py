@@ -2,8 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from hearthcast import jobs
 from hearthcast.operators import ingest, timeseries
 from hearthcast.schemas import SENSOR_CATALOG, SITES, STATE_CHANGES
+from hearthcast.session import list_names
 from hearthcast.streaming import readings as stream
 
 # Invented entities and states, made up for this test.
@@ -70,3 +72,32 @@ def test_hourly_stream_equals_batch_means(spark, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
     again = stream.run_hourly_stream(spark, f"{landing}/*", catalog, sites, work, files_per_trigger=1)
     assert sorted(again.collect()) == sorted(want.collect())
+
+
+def test_jobs_go_on_in_their_folder_and_merged_files_keep_every_row(spark, scratch):
+    # One folder of landed tables; its states arrive in nightly files.
+    tables, work = f"{scratch}/tables", f"{scratch}/work"
+    spark.createDataFrame(CATALOG, SENSOR_CATALOG).write.parquet(f"{tables}/sensor_catalog.parquet")
+    spark.createDataFrame(SITES_ROWS, SITES).write.parquet(f"{tables}/sites.parquet")
+
+    def land(rows):
+        spark.createDataFrame(rows, STATE_CHANGES).coalesce(1).write.mode("append").parquet(
+            f"{tables}/state_changes.parquet")
+
+    land(NIGHT1)
+    assert jobs.readings_merge_stream(spark, tables, work).count() == 2
+    table = f"{work}/readings"
+    stream.merge_files(spark, table, stream.READINGS_TABLE_SCHEMA)
+    stream.merge_files(spark, table, stream.READINGS_TABLE_SCHEMA)  # nothing new: no second copy
+    assert len(list_names(spark, f"{table}/merged")) == 1
+    assert stream.readings_view(spark, table).count() == 2
+    land(NIGHT2)
+    got = jobs.readings_merge_stream(spark, tables, work)
+    all_rows = spark.createDataFrame(NIGHT1 + NIGHT2, STATE_CHANGES)
+    want = ingest.export_readings(all_rows, spark.createDataFrame(CATALOG, SENSOR_CATALOG),
+                                  spark.createDataFrame(SITES_ROWS, SITES))
+    expected = sorted(want.select("site_id", "data_col", "entity_id", "ts", "value", "day").collect())
+    assert sorted(got.drop("last_updated").collect()) == expected
+    assert sorted(stream.committed_batches(spark, table)) == [0, 1]  # the second call took one batch: the new file
+    stream.merge_files(spark, table, stream.READINGS_TABLE_SCHEMA)
+    assert sorted(stream.readings_view(spark, table).drop("last_updated").collect()) == expected
