@@ -100,12 +100,16 @@ def localize_wall_clock(text, tz) -> Column:
     wall_us = F.unix_micros(wall)
     guess = F.to_utc_timestamp(wall, tz)
     guess_us = F.unix_micros(guess)
+    # Most times lie far from any clock change: an hour earlier and later, the clock shows just that.
+    steady = reduce(Column.__and__, [local_micros(F.timestamp_micros(guess_us + F.lit(move)), tz) == wall_us + F.lit(move)
+                                     for move in (-MICROS_PER_HOUR, MICROS_PER_HOUR)])
     # Clocks change by an hour, or by half an hour in a few zones.
     moves = [sign * MICROS_PER_HOUR // part for sign in (1, -1) for part in (1, 2)]
     others = [local_micros(F.timestamp_micros(guess_us + F.lit(move)), tz) == wall_us for move in moves]
     repeated = reduce(Column.__or__, others)
     skipped = local_micros(guess, tz) != wall_us
     return (F.when(wall.isNull() | tz.isNull(), F.lit(None).cast("timestamp"))
+            .when(steady, guess)
             .when(repeated, F.lit(None).cast("timestamp"))
             .when(skipped, F.timestamp_micros(guess_us - F.pmod(wall_us, F.lit(MICROS_PER_HOUR))))
             .otherwise(guess))

@@ -723,6 +723,23 @@ def boiler_duty_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.boiler_duty_cycle(_site_readings(_landing(spark, tables_dir)))
 
 
+def comfort_hours(spark: SparkSession, tables_dir: str, low: float = 19.0, high: float = 22.0) -> DataFrame:
+    """Hours per local day with the boiler on and the indoor temperature in a chosen band."""
+    return monitoring.comfort_hours(_site_readings(_landing(spark, tables_dir)), low, high)
+
+
+def heat_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each house cools while its boiler is off, relative to its distance from the outdoor temperature."""
+    lt = _landing(spark, tables_dir)
+    return monitoring.heat_loss(_site_readings(lt), weather.weather_hours(lt.weather_responses))
+
+
+def reading_gaps_by_hub(spark: SparkSession, tables_dir: str,
+                        end: dt.datetime = dt.datetime(2025, 4, 14, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Share of a site's sensors that fell silent in the same hour, which tells a dead hub from a dead sensor."""
+    return monitoring.reading_gaps_by_hub(_site_readings(_landing(spark, tables_dir)), end)
+
+
 def freezing_flag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether published predictions agreed with the sites' own freezing flags."""
     lt = _landing(spark, tables_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.times import (
     MICROS_PER_HOUR, local_day, local_hour_start, shift_elapsed_hours, site_zone,
 )
-from hearthcast.operators.timeseries import FILL_LIMIT_HOURS, INDOOR_COLS
+from hearthcast.operators.timeseries import FILL_LIMIT_HOURS, INDOOR_COLS, hourly_mean, resample_hourly
 
 
 def day_start(day: Column, zone: Column) -> Column:
@@ -82,6 +82,108 @@ def boiler_duty_cycle(readings: DataFrame) -> DataFrame:
             .withColumn("on_share", F.col("on_hours") / F.col("known_hours")))
 
 
+def boiler_hours(readings: DataFrame) -> DataFrame:
+    """For every local clock hour, how long a site's boiler was on and for how long that is known.
+
+    A value holds until the next reading, the last one to the end of its day; of
+    several readings at one instant the greatest counts. Readings are windowed
+    within their hour only, and hours within their site.
+    """
+    events = (readings.where(F.col("data_col") == "boiler_state")
+              .groupBy("site_id", "zone", local_hour_start("ts", "zone").alias("hour"), "ts")
+              .agg(F.max("value").alias("value")))
+    until = F.coalesce(F.lead("ts").over(Window.partitionBy("site_id", "hour").orderBy("ts")),
+                       shift_elapsed_hours("hour", 1))
+    hours = (events.withColumn("on_hours", F.col("value") * _hours_between(F.col("ts"), until))
+             .groupBy("site_id", "zone", "hour")
+             .agg(F.min("ts").alias("first_ts"), F.sum("on_hours").alias("on_hours"),
+                  F.max_by("value", "ts").alias("last_value")))
+    by_site = Window.partitionBy("site_id").orderBy("hour")
+    end_of_day = day_start(F.date_add(local_day("hour", "zone"), 1), F.col("zone"))
+    following = F.coalesce(F.lead("hour").over(by_site), end_of_day)
+    n_hours = F.greatest(F.round(_hours_between(F.col("hour"), following)).cast("int"), F.lit(1))
+    grown = (hours.withColumn("carried", F.lag("last_value").over(by_site)).withColumn("n_hours", n_hours)
+             .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("n_hours") - 1))))
+    before_first = _hours_between(F.col("hour"), F.col("first_ts"))
+    has_readings = F.col("nth") == 0
+    on_hours = F.when(has_readings, F.col("on_hours") + F.coalesce("carried", F.lit(0.0)) * before_first).otherwise(
+        F.col("last_value"))
+    known = F.when(has_readings & F.col("carried").isNull(), 1 - before_first).otherwise(F.lit(1.0))
+    hour = F.timestamp_micros(F.unix_micros("hour") + F.col("nth") * F.lit(MICROS_PER_HOUR))
+    return grown.select("site_id", "zone", hour.alias("hour"), on_hours.alias("on_hours"), known.alias("known_hours"))
+
+
+def comfort_hours(readings: DataFrame, low: float = 19.0, high: float = 22.0) -> DataFrame:
+    """Hours per local day with the boiler on and the indoor temperature from ``low`` to ``high``.
+
+    An hour's temperature is its gap-filled mean. ``known_hours`` is the time in
+    which both temperature and boiler are known; days without any have no row.
+    """
+    temperature = (resample_hourly(readings, ["temp_int"]).where(F.col("value").isNotNull())
+                   .select("site_id", "hour", F.round("value", 6).between(low, high).alias("in_band")))
+    hours = boiler_hours(readings).join(temperature, ["site_id", "hour"])
+    return (hours.groupBy("site_id", local_day("hour", "zone").alias("day"))
+            .agg(F.sum(F.when(F.col("in_band"), F.col("on_hours")).otherwise(0.0)).alias("comfort_hours"),
+                 F.sum("known_hours").alias("known_hours"))
+            .where(F.col("known_hours") > 0))
+
+
+def heat_loss(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """The share of the indoor-outdoor gap that each house loses per hour while its boiler is off.
+
+    It is the slope, through the origin, of the fall in indoor temperature from
+    one hour to the next over the mean gap of the two. Filled hours don't count.
+    """
+    indoor = hourly_mean(readings, ["temp_int"]).select("site_id", "hour", F.col("value").alias("indoor"))
+    outdoor = (weather.where((F.col("kind") == "historical") & F.col("ts").isNotNull() & F.col("temp_ext").isNotNull())
+               .groupBy("site_id", F.col("ts").alias("hour")).agg(F.avg("temp_ext").alias("outdoor")))
+    off = boiler_hours(readings).where((F.col("known_hours") == 1) & (F.col("on_hours") == 0)).select("site_id", "hour")
+    by_site = Window.partitionBy("site_id").orderBy("hour")
+    gap = F.col("indoor") - F.col("outdoor")
+    steps = (indoor.join(outdoor, ["site_id", "hour"]).join(off, ["site_id", "hour"])
+             .select("site_id", "hour", F.lead("hour").over(by_site).alias("next_hour"),
+                     (F.col("indoor") - F.lead("indoor").over(by_site)).alias("fall"),
+                     ((gap + F.lead(gap).over(by_site)) / 2).alias("gap"))
+             .where(F.col("next_hour") == shift_elapsed_hours("hour", 1)))
+    return (steps.groupBy("site_id")
+            .agg(F.count(F.lit(1)).alias("n_steps"),
+                 (F.sum(F.col("fall") * F.col("gap")) / F.nullif(F.sum(F.col("gap") * F.col("gap")), F.lit(0.0)))
+                 .alias("loss_rate")))
+
+
+def reading_gaps_by_hub(readings: DataFrame, end: dt.datetime, data_cols: Sequence[str] = INDOOR_COLS,
+                        fill_limit: int = FILL_LIMIT_HOURS) -> DataFrame:
+    """Hours in which sensors fell silent, with the share of the site's sensors that did so or were silent.
+
+    A sensor is silent in runs of more than ``fill_limit`` hours without readings
+    before ``end``. When all sensors fall silent at once, the hub is the likely cause.
+    """
+    hours = (readings.where(F.col("data_col").isin(list(data_cols)))
+             .select("site_id", "data_col", local_hour_start("ts", "zone").alias("hour")).distinct()
+             .where(F.col("hour") < F.lit(end)))
+    by_sensor = Window.partitionBy("site_id", "data_col").orderBy("hour")
+    runs = hours.select("site_id", F.lag("hour").over(by_sensor).isNull().alias("is_first"), "hour",
+                        shift_elapsed_hours("hour", 1).alias("start"),
+                        F.coalesce(F.lead("hour").over(by_sensor), F.lit(end)).alias("stop"))
+    is_gap = F.ceil(_hours_between(F.col("start"), F.col("stop"))) > fill_limit
+    # Each sensor counts from just after its first hour; a gap begins at its start and is over at its stop.
+    changes = F.filter(F.array(
+        F.when(F.col("is_first"), F.struct(F.timestamp_micros(F.unix_micros("hour") + 1).alias("hour"),
+                                           F.lit(1).alias("sensors"), F.lit(0).alias("fell"), F.lit(0).alias("silent"))),
+        F.when(is_gap, F.struct(F.col("start").alias("hour"), F.lit(0).alias("sensors"), F.lit(1).alias("fell"),
+                                F.lit(1).alias("silent"))),
+        F.when(is_gap, F.struct(F.col("stop").alias("hour"), F.lit(0).alias("sensors"), F.lit(0).alias("fell"),
+                                F.lit(-1).alias("silent")))), lambda c: c.isNotNull())
+    so_far = Window.partitionBy("site_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return (runs.select("site_id", F.inline(changes)).groupBy("site_id", "hour")
+            .agg(*[F.sum(c).alias(c) for c in ("sensors", "fell", "silent")])
+            .select("site_id", "hour", "fell", F.sum("sensors").over(so_far).alias("n_sensors"),
+                    F.sum("silent").over(so_far).alias("silent"))
+            .where(F.col("fell") > 0)
+            .select("site_id", "hour", "n_sensors", (F.col("fell") / F.col("n_sensors")).alias("fell_share"),
+                    (F.col("silent") / F.col("n_sensors")).alias("silent_share")))
+
+
 def freezing_flag_agreement(published: DataFrame, readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Whether each site's last published prediction for a day agreed with its own freezing flag."""
     latest = (published.where(F.col("prediction").isNotNull()).groupBy("site_id", F.col("run_date").alias("day"))

@@ -3,10 +3,13 @@
 import bisect
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hearthcast import jobs
 from hearthcast.functions.times import local_day
 from hearthcast.operators import monitoring
 from hearthcast.operators.features import feature_columns
+from hearthcast.sources.tables import Landing
 
 UTC = dt.timezone.utc
 READING = "site_id long, data_col string, ts timestamp, value double, zone string"
@@ -46,6 +49,51 @@ def test_boiler_day_of_a_clock_change(spark):
     assert (row.day, row.on_hours, row.known_hours) == (dt.date(2025, 3, 30), 23, 23)
 
 
+def test_comfort_hours(spark):
+    rows = [(1, "temp_int", "2025-03-01 10:05:00", 20), (1, "temp_int", "2025-03-01 11:05:00", 23),
+            (1, "boiler_state", "2025-03-01 10:30:00", 1), (1, "boiler_state", "2025-03-01 11:15:00", 0),
+            # Filled hours count, at most two of them; the boiler stays on over midnight.
+            (2, "temp_int", "2025-03-01 22:00:00", 19), (2, "temp_int", "2025-03-02 06:00:00", 22),
+            (2, "boiler_state", "2025-03-01 20:00:00", 1), (2, "boiler_state", "2025-03-02 00:15:00", 0),
+            (3, "temp_int", "2025-03-01 10:05:00", 20), (3, "boiler_state", "2025-03-01 12:00:00", 1)]
+    got = {(r.site_id, r.day.day): (r.comfort_hours, r.known_hours)
+           for r in monitoring.comfort_hours(_readings(spark, rows)).collect()}
+    assert got == {(1, 1): (0.5, 1.5), (2, 1): (2, 2), (2, 2): (0.25, 2)}
+
+
+def test_boiler_hours_add_up_to_its_days(spark, odd):
+    readings = jobs._site_readings(Landing(spark, odd)).cache()
+    days = {(r.site_id, r.day): (r.on_hours, r.known_hours) for r in monitoring.boiler_duty_cycle(readings).collect()}
+    hours = monitoring.boiler_hours(readings)
+    got = {(r.site_id, r.day): (r.a, r.b) for r in hours.groupBy("site_id", local_day("hour", "zone").alias("day"))
+           .agg(F.sum("on_hours").alias("a"), F.sum("known_hours").alias("b")).collect()}
+    assert days and got.keys() == days.keys()
+    assert all(abs(x - y) < 1e-6 for key in days for x, y in zip(days[key], got[key]))
+
+
+def test_heat_loss(spark):
+    rows = [(1, "temp_int", f"2025-03-01 {h}:05:00", v) for h, v in ((10, 20), (11, 19.5), (13, 18), (14, 17))]
+    rows += [(1, "boiler_state", "2025-03-01 09:00:00", 0), (1, "boiler_state", "2025-03-01 14:30:00", 1),
+             (2, "temp_int", "2025-03-01 10:05:00", 20), (2, "temp_int", "2025-03-01 11:05:00", 19)]
+    weather = spark.createDataFrame(
+        [(s, "historical", dt.datetime(2025, 3, 1, h, tzinfo=UTC), 10.0) for s in (1, 2) for h in range(9, 16)]
+        + [(1, "historical", None, 50.0), (1, "forecast", dt.datetime(2025, 3, 1, 10, tzinfo=UTC), 50.0)],
+        "site_id long, kind string, ts timestamp, temp_ext double")
+    row, = monitoring.heat_loss(_readings(spark, rows), weather).collect()
+    assert (row.site_id, row.n_steps, round(row.loss_rate, 6)) == (1, 1, 0.051282)
+
+
+def test_sensors_that_fall_silent(spark):
+    rows = [(1, "temp_int", "2025-03-01 08:20:00", 1), (1, "humid_int", "2025-03-01 08:10:00", 1),
+            (1, "humid_int", "2025-03-01 09:50:00", 1), (1, "temp_int", "2025-03-01 15:00:00", 1), (1, "humid_int", "2025-03-01 15:00:00", 1),
+            (2, "temp_int", "2025-03-01 12:00:00", 1), (2, "humid_int", "2025-03-01 17:00:00", 1),
+            (3, "temp_int", "2025-03-01 15:30:00", 1), (3, "humid_int", "2025-03-01 18:00:00", 1)]
+    end = dt.datetime(2025, 3, 1, 18, tzinfo=UTC)
+    got = sorted((r.site_id, _utc(r.hour), r.n_sensors, r.fell_share, r.silent_share)
+                 for r in monitoring.reading_gaps_by_hub(_readings(spark, rows), end).collect())
+    assert got == [(1, "01 09:00", 2, 0.5, 0.5), (1, "01 10:00", 2, 0.5, 1.0), (2, "01 13:00", 1, 1.0, 1.0)]
+
+
 def test_flag_agreement(spark):
     rows = [(1, "freezing_on", "2025-03-01 06:00:00", 1), (1, "freezing_on", "2025-03-03 00:00:00", 0)]
     day = dt.date(2025, 3, 1)
