@@ -440,6 +440,14 @@ def lookback_window(spark: SparkSession, tables_dir: str,
                          ingest.site_zones(lt.sites), run_date, length)
 
 
+def weather_gap_fill(spark: SparkSession, tables_dir: str, max_km: float = 50.0) -> DataFrame:
+    """Weather borrowed from the nearest site for days on which a site's own calls gave none."""
+    from hearthcast.plans.weather_gaps import borrowed_weather, find_donors
+    lt = _landing(spark, tables_dir)
+    hours = weather.weather_hours(lt.weather_responses)
+    return borrowed_weather(find_donors(spark, lt.weather_responses, hours, lt.sites, max_km), hours, lt.sites)
+
+
 # ---------------------------------------------------------------- models
 
 RUN_DATE = dt.date(2025, 4, 13)
@@ -599,6 +607,18 @@ def predict_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                       "confidence")
 
 
+def frost_training(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2025, 3, 25), last: dt.date = RUN_DATE,
+                   cutoff: dt.date = dt.date(2025, 4, 7), model_dir: str | None = None) -> DataFrame:
+    """Predictions of frost from the cut-off on, by a model fitted on earlier nights, beside those of the forecast.
+
+    The model, its run record and both accuracies are saved in ``model_dir``, a new folder.
+    """
+    from hearthcast.plans.frost import frost_examples, train_frost
+    from hearthcast.session import new_run_dir
+    lt = _landing(spark, tables_dir)
+    return train_frost(spark, frost_examples(spark, lt, first, last), cutoff, model_dir or new_run_dir(spark, "frost-model"))
+
+
 # ---------------------------------------------------------------- daily run
 
 def _daily(spark: SparkSession, tables_dir: str, run_date: dt.date,

@@ -14,6 +14,7 @@ from hearthcast.operators import features as feat
 from hearthcast.operators.ingest import export_readings, site_readings, site_zones
 from hearthcast.operators.timeseries import FILL_LIMIT_HOURS, INDOOR_COLS, MA_WINDOWS, fill_hourly, hourly_mean, resample_hourly
 from hearthcast.operators.weather import next_day_weather, weather_hours
+from hearthcast.plans.weather_gaps import with_borrowed_weather
 from hearthcast.sources.tables import Landing
 
 
@@ -25,6 +26,7 @@ class FeatureSettings:
     windows: Sequence[int] = MA_WINDOWS
     fill_limit: int = FILL_LIMIT_HOURS
     lead_days: int = 0
+    borrow_weather_km: float | None = None  # fill days without weather from the nearest site within this distance
 
 
 def indoor_series(readings: DataFrame, fill_limit: int = FILL_LIMIT_HOURS) -> tuple[DataFrame, DataFrame]:
@@ -96,17 +98,25 @@ def hourly_inputs(readings: DataFrame, hours: DataFrame, sites: DataFrame,
                         settings.fill_limit)
 
 
+def landed_weather(landing: Landing, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    """Weather hours of every site, with borrowed ones where the settings ask for them."""
+    hours = weather_hours(landing.weather_responses)
+    if settings.borrow_weather_km is None:
+        return hours
+    return with_borrowed_weather(landing.spark, landing.weather_responses, hours, landing.sites, settings.borrow_weather_km)
+
+
 def export_inputs(landing: Landing, settings: FeatureSettings = FeatureSettings()) -> HourlyInputs:
     """Inputs built from hub exports only (every site's state_changes rows)."""
     readings = export_readings(landing.state_changes, landing.sensor_catalog, landing.sites)
-    return hourly_inputs(readings, weather_hours(landing.weather_responses), landing.sites, settings)
+    return hourly_inputs(readings, landed_weather(landing, settings), landing.sites, settings)
 
 
 def site_inputs(landing: Landing, settings: FeatureSettings = FeatureSettings()) -> HourlyInputs:
     """Inputs built from each site's own connector (hub exports or history-API responses)."""
     readings = site_readings(landing.state_changes, landing.state_responses,
                              landing.sensor_catalog, landing.sites)
-    return hourly_inputs(readings, weather_hours(landing.weather_responses), landing.sites, settings)
+    return hourly_inputs(readings, landed_weather(landing, settings), landing.sites, settings)
 
 
 def joined_from(inputs: HourlyInputs) -> DataFrame:
