@@ -1,9 +1,11 @@
 """Exact deduplication: equal texts share a 128-bit hash and are compared byte by byte.
 
 Texts count as equal when they are identical after removing ASCII white space.
-Everything runs as DataFrame expressions. Texts are moved once, to compare the
-members of groups with more than one row; all else works on fixed-size
-signatures.
+Everything runs as DataFrame expressions. Only texts whose hash is shared are
+moved, once, to compare the members of their group; all else works on fixed-size
+signatures. A bitmap of the shared hashes, sent to every task, holds back the
+other texts. Its size is fixed; the more copies a corpus has, the more texts pass
+it needlessly, which costs time but changes no result.
 
 Defined results for odd rows: a null text is an empty one; a row with a null id
 loses every tie; rows that repeat the staying row's id and length are marked as
@@ -25,6 +27,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # compared with each other, so that a group of very many copies is shared out.
 COMPARE_PARTS = 32
 
+# Bits of the bitmap of shared hashes: 16 MB, in pieces of 4 KB.
+BITMAP_BITS = 1 << 27
+
 
 def without_white_space(text: Column) -> Column:
     """The text without ASCII white space; null becomes the empty text."""
@@ -39,6 +44,22 @@ def hash128(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _slot(content_hash: Column) -> Column:
+    return F.pmod(F.xxhash64(content_hash), F.lit(BITMAP_BITS))
+
+
+def probably_among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` is in ``hashes``, and a few others; the rows are not shuffled."""
+    slot = _slot(F.col("hash"))
+    pieces = (hashes.groupBy(F.bitmap_bucket_number(slot).alias("piece"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    position = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
+    return (rows.join(F.broadcast(pieces), F.bitmap_bucket_number(slot) == F.col("piece")).where(is_set)
+            .select(*rows.columns))
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      content_hash: Callable[[Column], Column] = hash128) -> DataFrame:
     """One row per document with the row that stays in its place.
@@ -53,11 +74,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "id", F.coalesce(F.length("raw"), F.lit(0)).alias("n_points"),
         content_hash(F.col("body")).alias("hash"), F.unhex(F.sha2("body", 256)).alias("sha")), "exact-dedup")
 
-    shared = rows.groupBy("hash").count().where("count > 1").select("hash")
+    shared = stored(rows.groupBy("hash").count().where("count > 1").select("hash"), "exact-dedup")
     parts = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COMPARE_PARTS - 1))))
-    members = (texts.select(content_hash(F.col("body")).alias("hash"),
-                            F.pmod(F.xxhash64("id", "raw"), F.lit(COMPARE_PARTS)).cast("int").alias("part"), "body")
-               .join(parts, ["hash", "part"], "left_semi"))
+    hashed = texts.select(content_hash(F.col("body")).alias("hash"),
+                          F.pmod(F.xxhash64("id", "raw"), F.lit(COMPARE_PARTS)).cast("int").alias("part"), "body")
+    members = probably_among(hashed, shared).join(parts, ["hash", "part"], "left_semi")
     extremes = (members.groupBy("hash", "part").agg(F.min("body").alias("low"), F.max("body").alias("high"))
                 .groupBy("hash").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     # Different texts with one hash: their SHA-256 tells them apart.

@@ -8,7 +8,8 @@ An archive folder holds
 - ``index``: lines of key, page id, file, offset and length, sorted by key. A key
   is the URL with its host reversed (``org,example,www)/path``), so a domain's
   pages lie together. Every few thousand lines are one gzip member.
-- ``directory``: Parquet with the first key and the place of every such block.
+- ``directory``: Parquet with the first key and the place of every such block,
+  and the bytes of the records that it lists.
 
 A look-up searches the sorted directory, then one block, then reads one record.
 
@@ -23,6 +24,7 @@ a page without an id revisits like any other and is never referred to.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -42,8 +44,8 @@ from hearthcast.llm.url_filter import host_of
 MIN_REVISIT_BYTES = 100
 BLOCK_LINES = 3000
 GZIP = 31  # zlib's window bits for gzip members
-# Records of this much of a file are read by one task.
-READ_BYTES = 64 << 20
+# One task reads about this much of the archives, which is several times as much HTML.
+READ_BYTES = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 
@@ -55,6 +57,11 @@ def url_key(url: Column) -> Column:
     return F.coalesce(F.regexp_replace(F.concat(host, F.lit(")"), rest), r"[\t\n]", " "), F.lit(""))
 
 
+def _open(path: str) -> tuple[FileSystem, str]:
+    """The file system of a URI and the path there; Spark's names for object stores are known too."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
 def _gzip(data: bytes) -> bytes:
     packer = zlib.compressobj(4, zlib.DEFLATED, GZIP)
     return packer.compress(data) + packer.flush()
@@ -119,7 +126,7 @@ def write(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(path)
+        files, folder = _open(path)
         files.create_dir(f"{folder}/warc")
         name, offset = f"warc/{_attempt()}.warc.gz", 0
         with files.open_output_stream(f"{folder}/{name}", compression=None) as out:
@@ -137,7 +144,7 @@ def write(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "
                      pa.array(length, pa.int64())], ["key", "page_id", "file", "offset", "length"])
 
     def write_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(path)
+        files, folder = _open(path)
         files.create_dir(f"{folder}/index")
         name, offset = f"index/{_attempt()}.gz", 0
         lines: list[str] = []
@@ -151,12 +158,13 @@ def write(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "
                     data = _gzip("\n".join(block).encode())
                     out.write(data)
                     yield pa.RecordBatch.from_pylist([{"key": block[0].split("\t")[0], "file": name,
-                                                       "offset": offset, "length": len(data)}])
+                                                       "offset": offset, "length": len(data),
+                                                       "record_bytes": sum(int(line.rsplit("\t", 1)[1]) for line in block)}])
                     offset += len(data)
 
     captures = stored(with_refers_to(pages, id_col, url_col, html_col).mapInArrow(write_records, CAPTURE), "captures")
     (captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-     .mapInArrow(write_index, "key string, file string, offset long, length long")
+     .mapInArrow(write_index, "key string, file string, offset long, length long, record_bytes long")
      .write.parquet(f"{path}/directory"))
 
 
@@ -174,7 +182,7 @@ def _lines(data: bytes) -> list[tuple[str, int | None, str, int, int]]:
 def captures(spark: SparkSession, path: str) -> DataFrame:
     """All lines of the index."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(path)
+        files, folder = _open(path)
         for batch in batches:
             for block in batch.to_pylist():
                 with files.open_input_file(f"{folder}/{block['file']}") as file:
@@ -186,14 +194,14 @@ def captures(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/directory").mapInArrow(of_batches, CAPTURE)
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """Every record that the index lists, read back from the archives in their order."""
+def read(spark: SparkSession, path: str, read_bytes: int = READ_BYTES) -> DataFrame:
+    """Every record that the index lists, read back by tasks of about ``read_bytes`` each."""
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     fields = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(path)
+        files, folder = _open(path)
         name, file = None, None
         for batch in batches:
             rows = []
@@ -206,8 +214,10 @@ def read(spark: SparkSession, path: str) -> DataFrame:
             columns = zip(*rows) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    stretch = F.floor(F.col("offset") / READ_BYTES)
-    return (captures(spark, path).select("file", "offset", "length").repartition("file", stretch)
+    total = spark.read.parquet(f"{path}/directory").agg(F.sum("record_bytes")).first()[0] or 0
+    # A given number of tasks, since their rows are small but stand for much to read.
+    return (captures(spark, path).select("file", "offset", "length")
+            .repartitionByRange(total // read_bytes + 1, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(of_batches, fields))
 
 
@@ -215,8 +225,9 @@ class Lookup:
     """Finds single pages by URL key; holds the directory, one row for thousands of captures."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.files, self.folder = FileSystem.from_uri(path)
-        self.blocks = sorted(tuple(r) for r in spark.read.parquet(f"{path}/directory").collect())
+        self.files, self.folder = _open(path)
+        directory = spark.read.parquet(f"{path}/directory").select("key", "file", "offset", "length")
+        self.blocks = sorted(tuple(r) for r in directory.collect())
         self.keys = [b[0] for b in self.blocks]
 
     def _read(self, name: str, offset: int, length: int) -> bytes:

@@ -43,6 +43,13 @@ def test_different_texts_with_one_hash_are_told_apart(docs):
     assert Counter(tuple(r) for r in got.collect()) == expected_exact(rows_of(docs))
 
 
+def test_few_texts_without_a_shared_hash_are_moved(spark):
+    rows = spark.range(50_000).select("id", exact_dedup.hash128(F.col("id").cast("string")).alias("hash"))
+    found = [r["id"] for r in exact_dedup.probably_among(rows, rows.where("id % 10 = 0").select("hash")).collect()]
+    assert set(range(0, 50_000, 10)) <= set(found) and len(found) == len(set(found)) < 5_050
+    assert exact_dedup.probably_among(rows, rows.limit(0).select("hash")).isEmpty()
+
+
 def test_one_document_of_each_text_stays(docs, no_docs):
     kept = exact_dedup.deduplicate(docs)
     assert kept.columns == docs.columns

@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from hearthcast.llm import warc_archive
 from hearthcast.session import new_run_dir
 
@@ -59,3 +61,18 @@ def test_pages_of_a_common_payload_are_split(spark):
     found = warc_archive.captures(spark, path).collect()
     assert len(found) == 400
     assert len({r["file"] for r in found if r["page_id"] % 2}) > 1
+
+
+def test_long_archives_are_read_by_several_tasks(spark):
+    rng = random.Random(3)
+    rows = [(i, f"http://example.org/{i}", "".join(rng.choices("abcdefghijklmnop", k=5_000))) for i in range(300)]
+    path = new_run_dir(spark, "test-warc-long")
+    warc_archive.write(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    tasks = warc_archive.read(spark, path, read_bytes=200_000).withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    sizes = [r["count"] for r in tasks.collect()]
+    assert sum(sizes) == 300 and len(sizes) > 2 and max(sizes) < 150
+
+
+def test_object_store_names():
+    files, folder = warc_archive._open("s3a://archive/pages?region=eu-west-1")
+    assert (files.type_name, folder) == ("s3", "archive/pages")
