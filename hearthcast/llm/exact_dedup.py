@@ -75,11 +75,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         content_hash(F.col("body")).alias("hash"), F.unhex(F.sha2("body", 256)).alias("sha")), "exact-dedup")
 
     shared = stored(rows.groupBy("hash").count().where("count > 1").select("hash"), "exact-dedup")
-    parts = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COMPARE_PARTS - 1))))
     hashed = texts.select(content_hash(F.col("body")).alias("hash"),
                           F.pmod(F.xxhash64("id", "raw"), F.lit(COMPARE_PARTS)).cast("int").alias("part"), "body")
-    members = probably_among(hashed, shared).join(parts, ["hash", "part"], "left_semi")
-    extremes = (members.groupBy("hash", "part").agg(F.min("body").alias("low"), F.max("body").alias("high"))
+    # The few others that come along are groups of one, which never differ.
+    extremes = (probably_among(hashed, shared).groupBy("hash", "part").agg(F.min("body").alias("low"), F.max("body").alias("high"))
                 .groupBy("hash").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     # Different texts with one hash: their SHA-256 tells them apart.
     collided = stored(extremes.where("low <> high").select("hash", F.lit(True).alias("collided")), "exact-dedup")
