@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# N-grams that start in one piece of a long text.
+PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,18 @@ def fitting_rule(rules: list[Rule], host: Column, path: Column) -> tuple[Column,
 
 
 def grams(text: Column, size: int, kind: str) -> Column:
-    """The character n-grams of ``text`` between its two end marks."""
+    """The character n-grams of ``text`` between its two end marks.
+
+    A substring is counted off from the start of its text, so long texts are cut into pieces first.
+    """
     marked = F.concat(F.lit("^"), text, F.lit("$"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - (size - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.concat(F.lit(kind), F.substring(marked, i, F.lit(size))))
+
+    def starts(of: Column, step: int) -> Column:
+        return F.sequence(F.lit(1), F.greatest(F.length(of) - (size - 1), F.lit(1)), F.lit(step))
+
+    pieces = F.transform(starts(marked, PIECE), lambda at: F.substring(marked, at, F.lit(PIECE + size - 1)))
+    return F.flatten(F.transform(pieces, lambda piece: F.transform(
+        starts(piece, 1), lambda i: F.concat(F.lit(kind), F.substring(piece, i, F.lit(size))))))
 
 
 def with_grams(urls: DataFrame, sizes: tuple[int, ...]) -> DataFrame:

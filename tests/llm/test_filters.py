@@ -2,6 +2,7 @@
 
 import random
 
+from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from hearthcast.llm import decontamination, toxicity, url_filter
@@ -107,3 +108,25 @@ def test_url_rules_and_classifier(spark):
     none = url_filter.judge(pages, labelled.limit(0), rules)
     assert {r["verdict"] for r in none.where("rule is null").collect()} == {ALLOW}
     assert url_filter.judge(pages.limit(0), labelled, rules).count() == 0
+
+
+def test_grams_of_short_and_long_urls(spark):
+    texts = ["", "a", "abc", "é" * 255, "".join(random.Random(1).choices("abcé/", k=1500))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for size in (3, 5):
+        for t, found in rows.select("text", url_filter.grams(F.col("text"), size, "host ")).collect():
+            marked = f"^{t}$"
+            assert found == ["host " + marked[i:i + size] for i in range(max(len(marked) - size + 1, 1))]
+
+
+def test_odd_url_tables(spark):
+    """Repeated rows stay, columns named like the operator's own do no harm, and a huge URL is judged whole."""
+    huge = "http://example.org/" + "casino/" * 60_000
+    rows = [(1, huge, "x", "y", 1.0), (2, None, None, None, None), (2, None, None, None, None), (None, "http://a.net/", "h", "v", 0.0)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, host string, verdict string, prediction double")
+    labelled = spark.createDataFrame([(f"http://{w}{i}.com/{w}", v) for i in range(9) for w, v in (("casino", BLOCK), ("garden", ALLOW))],
+                                     "url string, verdict string")
+    got = url_filter.judge(pages, labelled, [Rule(BLOCK, "net", "/")]).collect()
+    assert sorted((r["page_id"] or 0, r["host"], len(r["path"]), r["rule"]) for r in got) == [
+        (0, "a.net", 1, "net/"), (1, "example.org", len(huge) - 18, None), (2, "", 0, None), (2, "", 0, None)]
+    assert {r["verdict"] for r in got if r["page_id"] == 1} == {BLOCK}
