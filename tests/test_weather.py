@@ -32,3 +32,12 @@ def test_latest_fetch_wins_and_bad_responses_give_nothing(spark):
     assert rejects == [(1, "superseded"), (3, "unequal_lengths"), (4, "bad_status")]
     sun = sorted((r.response_id, r.position, r.sunshine_hours) for r in weather.sunshine_positions(responses).collect())
     assert (3, 2, 0.0) in sun and (1, 2, None) in sun
+
+
+def test_bodies_are_parsed_once_whatever_filters_follow(spark):
+    body = _body(["2025-03-30T01:00"], [1.0], [90], [0])
+    responses = spark.createDataFrame(
+        [(1, 7, "historical", dt.date(2025, 3, 30), dt.date(2025, 3, 30), dt.datetime(2025, 4, 1), 200, body)], WEATHER_RESPONSES)
+    hours = weather.drop_invalid_time(weather.weather_hours(responses)).where("kind = 'historical'")
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [r.ts for r in hours.collect()] == [dt.datetime(2025, 3, 30, 0)]
