@@ -12,7 +12,7 @@ from hearthcast.operators.features import feature_columns
 from hearthcast.plans import training
 from hearthcast.plans.records import record_frame
 from hearthcast.plans.training import FINISHED, N_FEATURES, TrainingSettings, materialized_features, run_training
-from hearthcast.session import find_pointer
+from hearthcast.session import add_pointer, find_pointer
 from hearthcast.sources.tables import Landing
 
 
@@ -67,3 +67,10 @@ def test_excluded_features_change_nothing(spark):
         assert found[0] == found[1] and len(set(found[0])) > 1
     shares = evaluate.native_importance(model, N_FEATURES)
     assert len(shares) == N_FEATURES and shares[hidden] == 0 and abs(sum(shares) - 1) < 1e-9
+
+
+def test_training_rows_are_dealt_to_tasks_of_ten_thousand(spark, scratch):
+    spark.range(25_000).selectExpr("id AS site_id", "date'2025-01-01' AS day").write.parquet(f"{scratch}/rows")
+    add_pointer(spark, f"{scratch}/features", f"{scratch}/rows")
+    rows = materialized_features(spark, None, scratch)
+    assert rows.rdd.getNumPartitions() == 3 and rows.count() == 25_000
