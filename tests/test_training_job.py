@@ -1,17 +1,20 @@
 """The training job as a whole, with one candidate and few rounds."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from hearthcast import jobs
 from hearthcast.models import evaluate
 from hearthcast.models.matrix import kept_positions
 from hearthcast.models.registry import load_model
 from hearthcast.operators.features import feature_columns
 from hearthcast.plans import training
 from hearthcast.plans.records import record_frame
-from hearthcast.plans.training import FINISHED, N_FEATURES, TrainingSettings, materialized_features, run_training
+from hearthcast.plans.training import (FINISHED, N_FEATURES, TrainingSettings, materialized_features, run_training,
+                                       training_root)
 from hearthcast.session import add_pointer, find_pointer
 from hearthcast.sources.tables import Landing
 
@@ -74,3 +77,18 @@ def test_training_rows_are_dealt_to_tasks_of_ten_thousand(spark, scratch):
     add_pointer(spark, f"{scratch}/features", f"{scratch}/rows")
     rows = materialized_features(spark, None, scratch)
     assert rows.rdd.getNumPartitions() == 3 and rows.count() == 25_000
+
+
+def test_scoring_reads_the_feature_rows_that_training_stored(spark, data_root, scratch, monkeypatch):
+    tables = shutil.copytree(os.path.join(data_root, "sf0.001"), f"{scratch}/tables")
+    landing, root = Landing(spark, tables), training_root(spark, tables, TrainingSettings())
+    run_training(spark, landing, root, TrainingSettings(candidates=("logreg",), n_folds=2, repeats=1))
+    expected = {(r["site_id"], r["day"]) for r in jobs.feature_table(spark, tables).collect()}
+
+    def again(landing):
+        raise AssertionError("the feature table was worked out again")
+
+    monkeypatch.setattr(jobs.plan, "feature_table", again)
+    for job in (jobs.model_reload, jobs.predict_class, jobs.predict_confidence):
+        found = job(spark, tables).collect()
+        assert len(found) == len(expected) and {(r["site_id"], r["day"]) for r in found} == expected
